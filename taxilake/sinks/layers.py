@@ -100,10 +100,25 @@ class Lakehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def replace_table(self, df: DataFrame, layer: str, table: str) -> None:
+        """Replace a small unpartitioned table (the zone dimension) in one write.
+
+        The new rows go to a fresh version folder and the table is then pointed at
+        it, so a plan that reads the current version can produce the next one; a
+        failed write leaves the table as it was.
+        """
+        self.ensure_database(layer)
+        folder = f"{self.location(layer, table)}/v-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(folder)
+        name = self.name(layer, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name, path=folder, source="parquet")
+
     # ------------------------------------------------------------ reads
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table)).drop(PARTITION_MONTH)
+        df = self.spark.table(self.name(layer, table))
+        return df.drop(PARTITION_MONTH) if PARTITION_MONTH in df.columns else df
 
     def months(self, layer: str, table: str) -> list[str | None]:
         """Stored months (partition values); catalog metadata, not data."""

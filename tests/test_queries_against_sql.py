@@ -3,11 +3,11 @@ the odd tables (nulls, repeated rows and keys)."""
 
 import pytest
 
-from taxilake.plans import trips
+from taxilake.plans import trips, zones
 from taxilake.plans.sql_statements import statements
 from tests.compare import assert_matches_sql
 
-MODULES = [trips]
+MODULES = [trips, zones]
 ORDERED = {"monthly_row_counts", "top_pickup_boroughs", "top_borough_journeys", "top_vendor_revenue"}
 
 
