@@ -7,6 +7,8 @@ the declared schema instead of inference, so every value reads back as written.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,10 +67,34 @@ def register_export_table(spark: SparkSession, name: str, path: str, schema: T.S
     part_cols = [f for f in schema.fields if f.name in EXPORT_PARTITIONS]
     ordered = data_cols + sorted(part_cols, key=lambda f: EXPORT_PARTITIONS.index(f.name))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
-    options = ", ".join(f"'{k}' '{v}'" for k, v in _JSON_OPTIONS.items())
+    options = ", ".join(f"'{k}' \"{v}\"" for k, v in _JSON_OPTIONS.items())
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING json OPTIONS ({options}) "
         f"PARTITIONED BY ({', '.join(EXPORT_PARTITIONS)}) LOCATION '{path}'"
     )
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
+
+
+def replace_export_months(spark: SparkSession, enriched: DataFrame, table: str, months: list[str]) -> None:
+    """Make the registered export hold exactly ``enriched``'s rows for ``months``:
+    vendor folders of those months are emptied, the new rows appended, and the
+    partition list refreshed. Other months are untouched."""
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        spec = {k: unquote(v) for k, v in (part.split("=", 1) for part in row[0].split("/"))}
+        if spec.get("year_month") not in months:
+            continue
+        view = "_taxilake_empty_export"
+        data_cols = [c for c in spark.table(table).columns if c not in EXPORT_PARTITIONS]
+        empty_schema = spark.table(table).select(*data_cols).schema
+        spark.createDataFrame([], empty_schema).createOrReplaceTempView(view)
+        vendor = spec["vendor"].replace("'", "\\'")
+        cols = ", ".join(f"`{c}`" for c in data_cols)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (vendor = '{vendor}', year_month = '{spec['year_month']}') "
+            f"SELECT {cols} FROM {view}"
+        )
+        spark.catalog.dropTempView(view)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    write_export(enriched, location, mode="append")
+    spark.catalog.recoverPartitions(table)

@@ -49,7 +49,11 @@ class Lakehouse:
         )
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(layer, table))
+        """Whether this lakehouse holds the table. A table of the same name kept
+        elsewhere (another lakehouse in the same session) does not count; the next
+        overwrite re-points the name here."""
+        here = normalized_path(self.location(layer, table))
+        return table_location(self.spark, self.name(layer, table)).startswith(here)
 
     # ------------------------------------------------------------ writes
 
@@ -100,6 +104,28 @@ class Lakehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def replace_months(self, df: DataFrame, layer: str, table: str, month_of: str = PICKUP,
+                       staging: str | None = None) -> None:
+        """Replace exactly the months (the NULL month included) that ``df`` has
+        rows for, leaving every other month as it is.
+
+        ``df`` may read this very table: it is staged to parquet first, then written
+        with a dynamic partition overwrite.
+        """
+        if not self.exists(layer, table):
+            self.overwrite(df, layer, table, month_of)
+            return
+        folder = f"{staging or self.root + '/_staging'}/{layer}-{table}-{uuid.uuid4().hex[:8]}"
+        self._with_month(df, month_of).write.mode("overwrite").parquet(folder)
+        staged = self.spark.read.parquet(folder)
+        conf = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(conf)
+        self.spark.conf.set(conf, "dynamic")
+        try:
+            staged.write.insertInto(self.name(layer, table), overwrite=True)
+        finally:
+            self.spark.conf.set(conf, before)
+
     def replace_table(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace a small unpartitioned table (the zone dimension) in one write.
 
@@ -144,7 +170,7 @@ class Lakehouse:
             if month is None or month < boundary:
                 continue
             if month > boundary or first_day.day == 1:
-                empty = self.read(layer, table).where(F.lit(False))
+                empty = self.spark.createDataFrame([], self.read(layer, table).schema)
                 self._overwrite_partition(empty, layer, table, month)
                 continue
             kept = self.read(layer, table).where(
@@ -155,6 +181,24 @@ class Lakehouse:
             self._overwrite_partition(self.spark.read.parquet(folder), layer, table, month)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder a catalog table reads, or an empty string when there is none."""
+    if not spark.catalog.tableExists(name):
+        return ""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return normalized_path(rows[0]["data_type"]) if rows else ""
+
+
+def normalized_path(path: str) -> str:
+    """A local path without its ``file:`` scheme, so catalog locations compare with
+    the folders jobs were given; other schemes are kept."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def _bound(ts_col: str, day: dt.date, df: DataFrame):
     """A literal of ``day`` typed like ``ts_col``: a date for dates, a wall-clock
     timestamp otherwise."""

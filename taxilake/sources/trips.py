@@ -57,4 +57,4 @@ def rows_of_files(trips: DataFrame, files: DataFrame, file_column: str = "path")
     a file listed twice is read once; the join is a semi join, so trip rows are never
     multiplied."""
     listed = files.select(F.col(file_column).alias(SOURCE_FILE)).distinct()
-    return trips.join(listed, SOURCE_FILE, "left_semi")
+    return trips.join(listed, SOURCE_FILE, "left_semi").select(*trips.columns)

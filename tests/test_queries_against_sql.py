@@ -3,12 +3,21 @@ the odd tables (nulls, repeated rows and keys)."""
 
 import pytest
 
-from taxilake.plans import trips, zones
+from taxilake.plans import jobs, trips, zones
 from taxilake.plans.sql_statements import statements
 from tests.compare import assert_matches_sql
 
-MODULES = [trips, zones]
-ORDERED = {"monthly_row_counts", "top_pickup_boroughs", "top_borough_journeys", "top_vendor_revenue"}
+MODULES = [trips, zones, jobs]
+# The export's column order is open: partition columns come last when read back.
+OPEN_ORDER = {"export_json_full", "export_json_month", "register_external_export"}
+ORDERED = {
+    "monthly_row_counts",
+    "monthly_counts_gold",
+    "monthly_counts_export",
+    "top_pickup_boroughs",
+    "top_borough_journeys",
+    "top_vendor_revenue",
+}
 
 
 def query_function(name):
@@ -27,4 +36,4 @@ CASES = [n for n in statements() if query_function(n) is not None]
 def test_query_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df = query_function(name)(spark, folder)
-    assert_matches_sql(df, folder, statements()[name], ordered=name in ORDERED)
+    assert_matches_sql(df, folder, statements()[name], ordered=name in ORDERED, check_names=name not in OPEN_ORDER)
