@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.operators.joins import broadcast_if_bounded
 from taxilake.session import shared_folder
 
-# Id of the virtual vertex that collects the rank of vertices without out-edges.
-_SINK = -(2**62)
-
 
 def zone_trip_edges(trips: DataFrame) -> DataFrame:
     """Directed weighted edges: trips from each pickup zone to each drop-off zone.
@@ -22,17 +19,26 @@ def zone_trip_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-             max_iter: int = 500, block: int = 10) -> DataFrame:
+# Edges per shuffle partition inside the iteration; the zone graph has at most the
+# square of the zone count, so it usually runs in one partition.
+EDGES_PER_PARTITION = 500_000
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+             max_iter: int = 600, block: int = 10) -> DataFrame:
     """Weighted PageRank by power iteration; returns ``(id, rank)``.
 
-    ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)`` where ``D`` is the rank
-    held by vertices without out-edges. Those vertices send their rank along one
-    virtual edge to a sink vertex, so an iteration is one join of the ranks with the
-    transition table, one grouping on the target and a window that hands the sink's
-    total to every vertex. ``block`` iterations form one plan; the ranks are then
-    checkpointed to the shared folder, cutting the lineage, and the total change
-    over the block decides whether to stop.
+    The ranks solve ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)``, where
+    ``D`` is the rank held by vertices without out-edges. Teleport and dangling mass
+    are both spread evenly, so ``r`` is proportional to the solution ``x`` of
+    ``x = 1/N + d * sum_u x(u) w(u,v)/W(u)``, normalised at the end.
+
+    Vertices without in-edges keep ``x = 1/N``, so only vertices with in-edges are
+    iterated, and what the others send is a constant row per target. An iteration is
+    then one broadcast join of the values with the transitions, a union with the
+    constant rows and one grouping on the target. ``block`` iterations form one
+    plan; the values are checkpointed to the shared folder after each block, cutting
+    the lineage, and the change over the block decides whether to stop.
     """
     spark = edges.sparkSession
     shared_folder(spark)
@@ -43,43 +49,55 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("rank", F.lit(None).cast("double"))
+    base = 1.0 / n
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    real = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-    dangling = vertices.join(out_weight.select(F.col("src").alias("id")), "id", "left_anti").select(
-        F.col("id").alias("src"), F.lit(_SINK).cast("bigint").alias("dst"), F.lit(1.0).alias("p")
-    )
-    transitions = broadcast_if_bounded(real.unionByName(dangling).checkpoint())
-    targets = broadcast_if_bounded(
-        vertices.union(spark.range(1).select(F.lit(_SINK).cast("bigint").alias("id"))).checkpoint()
+    transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+    receivers = transitions.select(F.col("dst").alias("id")).distinct()
+    unfed = vertices.join(receivers, "id", "left_anti")
+    # Targets of unfed vertices get a fixed share each iteration; every receiver
+    # gets a row (possibly zero) so it never drops out of the grouping.
+    fixed = (
+        transitions.join(unfed.withColumnRenamed("id", "src"), "src", "left_semi")
+        .select(F.col("dst").alias("id"), (F.lit(base) * F.col("p")).alias("_c"))
+        .unionByName(receivers.select("id", F.lit(0.0).alias("_c")))
+        .groupBy("id")
+        .agg(F.sum("_c").alias("_c"))
+    ).checkpoint()
+    fed_transitions = broadcast_if_bounded(
+        transitions.join(receivers.withColumnRenamed("id", "src"), "src", "left_semi").checkpoint()
     )
-    teleport = (1.0 - damping) / n
-    everything = Window.partitionBy(F.lit(0))
 
-    ranks = vertices.select("id", F.lit(1.0 / n).alias("rank"))
+    edge_count = fed_transitions.count()
+    conf = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(conf)
+    spark.conf.set(conf, str(max(1, min(int(configured), edge_count // EDGES_PER_PARTITION + 1))))
+    try:
+        values = _iterate(receivers, fed_transitions, fixed, base, damping, tol, max_iter, block)
+    finally:
+        spark.conf.set(conf, configured)
+    everything = values.unionByName(unfed.select("id", F.lit(base).alias("x")))
+    total = everything.agg(F.sum("x")).first()[0]
+    return everything.select("id", (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def _iterate(receivers: DataFrame, fed_transitions: DataFrame, fixed: DataFrame, base: float,
+             damping: float, tol: float, max_iter: int, block: int) -> DataFrame:
+    values = receivers.select("id", F.lit(base).alias("x"))
     for _ in range(0, max_iter, block):
-        previous = ranks
+        previous = values
         for _ in range(block):
-            spread = (
-                ranks.withColumnRenamed("id", "src")
-                .join(transitions, "src")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("_c"))
-            )
-            received = targets.join(spread, "id", "left").select(
-                "id", F.coalesce(F.col("_c"), F.lit(0.0)).alias("_c")
+            sent = values.withColumnRenamed("id", "src").join(fed_transitions, "src").select(
+                F.col("dst").alias("id"), (F.col("x") * F.col("p")).alias("_c")
             )
-            sink_total = F.max(F.when(F.col("id") == F.lit(_SINK), F.col("_c"))).over(everything)
-            ranks = (
-                received.withColumn("_D", F.coalesce(sink_total, F.lit(0.0)))
-                .where(F.col("id") != F.lit(_SINK))
-                .select("id", (F.lit(teleport) + F.lit(damping) * (F.col("_c") + F.col("_D") / n)).alias("rank"))
+            values = sent.unionByName(fixed).groupBy("id").agg(
+                (F.lit(base) + F.lit(damping) * F.sum("_c")).alias("x")
             )
-        ranks = ranks.checkpoint()
+        values = values.checkpoint()
         change = (
-            ranks.join(previous.select("id", F.col("rank").alias("_old")), "id")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"))
+            values.join(previous.select("id", F.col("x").alias("_old")), "id")
+            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("delta"))
             .first()["delta"]
         )
         if change is not None and change < tol * block:
             break
-    return ranks.select("id", "rank")
+    return values
