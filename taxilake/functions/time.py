@@ -68,6 +68,15 @@ def pickup_date(ts: str | Column = PICKUP) -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def hour_start(ts: str | Column = PICKUP) -> Column:
+    """A wall-clock time truncated to its hour, still without zone (``date_trunc``
+    would return a zoned timestamp)."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0)
+    )
+
+
 def ntz_micros(ts: str | Column) -> Column:
     """Microseconds from 1970-01-01 00:00 of a wall-clock time, independent of the
     session time zone."""

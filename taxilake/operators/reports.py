@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taxilake.codes import PAYMENT_LABELS_MONTHLY, UNKNOWN, VENDOR_LABELS
 from taxilake.functions.decode import decode_code
 from taxilake.functions.exact import exact_sum
-from taxilake.functions.time import ntz, pickup_date, to_date_value, year_month
+from taxilake.functions.time import hour_start, ntz, pickup_date, to_date_value, year_month
 from taxilake.operators.joins import broadcast_if_bounded
 from taxilake.schemas import PICKUP
 
@@ -140,7 +140,7 @@ def hourly_zone_demand(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup zone and clock hour; a NULL zone is a group."""
     return (
         trips.where(F.col(PICKUP).isNotNull())
-        .groupBy("PULocationID", F.date_trunc("hour", F.col(PICKUP)).alias("pickup_hour"))
+        .groupBy("PULocationID", hour_start(PICKUP).alias("pickup_hour"))
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"))
     )
 
