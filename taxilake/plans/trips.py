@@ -200,3 +200,32 @@ def stratified_trip_sample_query(spark: SparkSession, folder: str) -> DataFrame:
 def zone_journey_pagerank_query(spark: SparkSession, folder: str) -> DataFrame:
     ranks = graph.pagerank(graph.zone_trip_edges(_trips(spark, folder)))
     return ranks.select(F.col("id").cast("int").alias("location_id"), "rank")
+
+
+# ---------------------------------------------------------------- learning
+
+
+def fare_amount_regression_query(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilake.operators.learn import fare_regression
+
+    return fare_regression(_trips(spark, folder))
+
+
+def trip_duration_regression_query(spark: SparkSession, folder: str) -> DataFrame:
+    from taxilake.operators.learn import duration_regression
+
+    return duration_regression(_trips(spark, folder))
+
+
+def zone_demand_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily pickups per zone for October 2025 forecast from May to September."""
+    from taxilake.operators.learn import demand_forecast
+
+    return demand_forecast(_trips(spark, folder), d.BACKFILL_START, d.PICKUP_MONTH)
+
+
+def zone_demand_clusters_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones of the first snapshot grouped by hourly demand profile."""
+    from taxilake.operators.learn import demand_clusters
+
+    return demand_clusters(_trips(spark, folder))
