@@ -14,8 +14,10 @@ SNAPSHOT_TABLE = "zone_snapshots"
 HISTORY_TABLE = "zone_history"
 CSV_COLUMNS = [f.name for f in ZONE_CSV_SCHEMA.fields]
 
-# CSV options that keep text exact: padding spaces, quotes, commas, embedded line
-# breaks and empty strings versus NULL all survive a write and a read.
+# CSV options that keep text exact: padding spaces, quotes, commas and embedded line
+# breaks survive a write and a read. NULL is written as the conventional \N so it
+# stays apart from empty text (a quoted empty field).
+NULL_MARKER = "\\N"
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -24,8 +26,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -45,15 +45,18 @@ def snapshot_as_dimension_input(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def write_zone_csv(snapshot: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_zone_csv(snapshot: DataFrame, path: str, mode: str = "overwrite",
+                   null_value: str = NULL_MARKER) -> None:
     """Write a lookup as CSV with a header line."""
-    snapshot.select(*CSV_COLUMNS).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    snapshot.select(*CSV_COLUMNS).write.mode(mode).options(**_CSV_OPTIONS).option("nullValue", null_value).csv(path)
 
 
-def read_zone_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
+def read_zone_csv(spark: SparkSession, path: str, infer: bool = True,
+                  null_value: str = NULL_MARKER) -> DataFrame:
     """Read a lookup CSV with its header. Inference costs an extra pass over the file;
-    jobs that know the layout pass ``infer=False`` to use the declared schema."""
-    reader = spark.read.options(**_CSV_OPTIONS)
+    jobs that know the layout pass ``infer=False`` to use the declared schema. Files
+    published with empty fields for missing values are read with ``null_value=""``."""
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", null_value)
     if infer:
         reader = reader.option("inferSchema", "true")
     else:
