@@ -11,6 +11,7 @@ is bounded by a watermark.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,25 +116,53 @@ def stream_dedup(spark: SparkSession, landing: str, out_path: str, checkpoint: s
 # ---------------------------------------------------------------- upserting aggregates
 
 
-def _upsert_by_key(lake: Lakehouse, layer: str, table: str, keys: list[str], month_of: str):
-    """A foreachBatch function replacing the batch's keys in a layer table; replaying
-    a batch writes the same rows again."""
+def upsert_by_key(path: str, keys: list[str], month_of: str):
+    """A foreachBatch function keeping one row per key in a parquet folder
+    partitioned by month: the batch's keys replace their rows, and only the months
+    they fall in are rewritten (staged first, then a dynamic partition overwrite).
+    Replaying a batch writes the same rows again."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if not lake.exists(layer, table):
-            lake.overwrite(batch, layer, table, month_of)
-            return
-        current = lake.read(layer, table)
-        changed = batch.select(*keys).distinct()
-        months = [r[0] for r in changed.select(year_month(month_of)).distinct().collect()]
-        kept = current.where(year_month(month_of).isin(months)).join(changed, keys, "left_anti")
-        lake.replace_months(kept.select(*batch.columns).unionByName(batch), layer, table, month_of)
+        spark = batch.sparkSession
+        # The batch is used several times below; computing it once keeps the
+        # stateful aggregation behind it from running again.
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            rows = batch.withColumn(PARTITION_MONTH, year_month(month_of))
+            if _has_rows(spark, path):
+                months = [r[0] for r in rows.select(PARTITION_MONTH).distinct().collect()]
+                current = spark.read.parquet(path).where(F.col(PARTITION_MONTH).isin(months))
+                kept = current.join(rows.select(*keys), keys, "left_anti").select(*rows.columns)
+                rows = kept.unionByName(rows)
+            staged = f"{path}-staging/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+            rows.write.mode("overwrite").parquet(staged)
+            (
+                spark.read.parquet(staged)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION_MONTH)
+                .parquet(path)
+            )
+        finally:
+            batch.unpersist()
 
     return upsert
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an upserted folder, without the partition column."""
+    return spark.read.parquet(path).drop(PARTITION_MONTH)
+
+
 def daily_summary_updates(trips: DataFrame) -> DataFrame:
     """Streaming daily summary: one-day event-time windows under the lateness
     watermark, so a day's state is dropped once no accepted row can reach it."""
@@ -150,15 +179,15 @@ def daily_summary_updates(trips: DataFrame) -> DataFrame:
     return grouped.drop("window")
 
 
-def stream_daily_summary(spark: SparkSession, landing: str, lake: Lakehouse, checkpoint: str,
+def stream_daily_summary(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                          files_per_batch: int = 1, until_done: bool = True) -> StreamingQuery:
-    """Maintain gold's daily summary from the trip stream: every batch's changed days
-    replace their rows in the gold table."""
+    """Maintain the daily summary from the trip stream: every batch's changed days
+    replace their rows in the folder."""
     updates = daily_summary_updates(read_landed_stream(spark, landing, files_per_batch))
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_by_key(lake, "gold", "daily_trip_summary", ["pickup_date"], "pickup_date"))
+        .foreachBatch(upsert_by_key(out_path, ["pickup_date"], "pickup_date"))
     )
     return _run(writer, until_done)
 
@@ -178,7 +207,7 @@ def zone_hourly_updates(trips: DataFrame) -> DataFrame:
     )
 
 
-def stream_zone_hourly_counts(spark: SparkSession, landing: str, lake: Lakehouse, checkpoint: str,
+def stream_zone_hourly_counts(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                               files_per_batch: int = 1, until_done: bool = True) -> StreamingQuery:
     """Keep hourly pickups per zone: windows are updated while open and their state
     dropped once the watermark passes them; the table holds one row per window."""
@@ -186,9 +215,7 @@ def stream_zone_hourly_counts(spark: SparkSession, landing: str, lake: Lakehouse
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            _upsert_by_key(lake, "gold", "zone_hourly_counts", ["PULocationID", "window_start"], "window_start")
-        )
+        .foreachBatch(upsert_by_key(out_path, ["PULocationID", "window_start"], "window_start"))
     )
     return _run(writer, until_done)
 
@@ -241,6 +268,13 @@ def zone_dimension_batches(lake: Lakehouse, table: tuple[str, str] = ("silver",
     repeated id is skipped."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         day = batch.agg(F.max("snapshot_date")).first()[0]
