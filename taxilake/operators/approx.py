@@ -26,12 +26,29 @@ def zone_pair(pu: str = "PULocationID", do: str = "DOLocationID") -> F.Column:
     return F.when(F.col(pu).isNotNull() & F.col(do).isNotNull(), code)
 
 
-def approx_distinct_journeys_daily(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per pickup date: exact trips and the estimated number of distinct ordered
-    (pickup zone, drop-off zone) pairs."""
-    return trips.where(F.col(PICKUP).isNotNull()).groupBy(pickup_date(PICKUP).alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct(zone_pair(), rsd).alias("distinct_journeys"),
+def approx_distinct_journeys_daily(trips: DataFrame, method: str = "exact", rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per pickup date: trips and the number of distinct ordered (pickup zone,
+    drop-off zone) pairs.
+
+    ``method="exact"`` (the default) counts in two groupings: trips per (day, pair),
+    pre-aggregated in every task, then pairs per day. Pairs per day are bounded by
+    the square of the zone count, so the shuffle stays bounded and the count has no
+    error. ``method="sketch"`` keeps a HyperLogLog sketch per day instead (relative
+    standard deviation ``rsd``), for key domains without such a bound.
+    """
+    rows = trips.where(F.col(PICKUP).isNotNull())
+    if method == "sketch":
+        return rows.groupBy(pickup_date(PICKUP).alias("pickup_date")).agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.approx_count_distinct(zone_pair(), rsd).alias("distinct_journeys"),
+        )
+    if method != "exact":
+        raise ValueError("method must be 'exact' or 'sketch'")
+    per_pair = rows.groupBy(pickup_date(PICKUP).alias("pickup_date"), zone_pair().alias("_pair")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_pair.groupBy("pickup_date").agg(
+        F.sum("_n").cast("bigint").alias("trips"), F.count("_pair").alias("distinct_journeys")
     )
 
 

@@ -327,3 +327,16 @@ def test_zone_join_is_broadcast_and_python_free(spark, sf0001):
         plan = _plan(query(spark, sf0001))
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_distinct_journeys_exact_and_sketch_agree(spark, sf001):
+    from taxilake.operators.approx import approx_distinct_journeys_daily
+    from taxilake.sources.trips import read_landed_trips
+
+    trips = read_landed_trips(spark, sf001)
+    exact = {r.pickup_date: (r.trips, r.distinct_journeys) for r in approx_distinct_journeys_daily(trips).collect()}
+    sketch = {r.pickup_date: (r.trips, r.distinct_journeys) for r in approx_distinct_journeys_daily(trips, "sketch").collect()}
+    assert exact.keys() == sketch.keys()
+    for day, (n, d) in exact.items():
+        assert sketch[day][0] == n
+        assert abs(sketch[day][1] - d) <= 0.05 * d

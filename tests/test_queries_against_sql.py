@@ -17,6 +17,7 @@ ORDERED = {
     "top_pickup_boroughs",
     "top_borough_journeys",
     "top_vendor_revenue",
+    "approx_top_zone_pairs",
 }
 
 
