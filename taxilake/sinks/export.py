@@ -17,7 +17,7 @@ from taxilake.schemas import PICKUP
 
 EXPORT_PARTITIONS = ("vendor", "year_month")
 
-_JSON_OPTIONS = {
+JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreNullFields": "false",
@@ -39,7 +39,7 @@ def write_export(enriched: DataFrame, path: str, mode: str = "overwrite", rebala
     rows = with_year_month(enriched)
     if rebalance:
         rows = rows.hint("rebalance", *EXPORT_PARTITIONS)
-    rows.write.mode(mode).options(**_JSON_OPTIONS).partitionBy(*EXPORT_PARTITIONS).json(path)
+    rows.write.mode(mode).options(**JSON_OPTIONS).partitionBy(*EXPORT_PARTITIONS).json(path)
 
 
 def export_schema(enriched_schema: T.StructType) -> T.StructType:
@@ -53,7 +53,7 @@ def export_schema(enriched_schema: T.StructType) -> T.StructType:
 def read_export_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export folder with its declared schema; partition values come from
     the folder names."""
-    return spark.read.options(**_JSON_OPTIONS).schema(schema).json(path)
+    return spark.read.options(**JSON_OPTIONS).schema(schema).json(path)
 
 
 def register_export_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
@@ -67,7 +67,7 @@ def register_export_table(spark: SparkSession, name: str, path: str, schema: T.S
     part_cols = [f for f in schema.fields if f.name in EXPORT_PARTITIONS]
     ordered = data_cols + sorted(part_cols, key=lambda f: EXPORT_PARTITIONS.index(f.name))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
-    options = ", ".join(f"'{k}' \"{v}\"" for k, v in _JSON_OPTIONS.items())
+    options = ", ".join(f"'{k}' \"{v}\"" for k, v in JSON_OPTIONS.items())
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING json OPTIONS ({options}) "
         f"PARTITIONED BY ({', '.join(EXPORT_PARTITIONS)}) LOCATION '{path}'"

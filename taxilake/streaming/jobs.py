@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from taxilake.codes import MONTHLY
@@ -25,7 +26,7 @@ from taxilake.operators import dimension as dim
 from taxilake.operators.cleanse import filter_trip_range
 from taxilake.operators.enrich import enrich_trips
 from taxilake.schemas import LANDED_TRIP_SCHEMA, PARTITION_MONTH, PICKUP, PROCESSED, ZONE_CSV_SCHEMA
-from taxilake.sinks.export import EXPORT_PARTITIONS, _JSON_OPTIONS
+from taxilake.sinks.export import EXPORT_PARTITIONS, JSON_OPTIONS
 from taxilake.sinks.layers import Lakehouse
 
 # Event time outside this range is a meter glitch and never moves the watermark.
@@ -152,10 +153,12 @@ def upsert_by_key(path: str, keys: list[str], month_of: str):
 
 
 def _has_rows(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """Whether the folder has been written yet."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
@@ -236,7 +239,7 @@ def stream_enriched_export(spark: SparkSession, landing: str, zones: DataFrame,
     enriched = enrich_trips(cleansed, zones).withColumn("year_month", year_month(PICKUP))
     writer = (
         enriched.writeStream.format("json")
-        .options(**_JSON_OPTIONS)
+        .options(**JSON_OPTIONS)
         .option("path", export_path)
         .option("checkpointLocation", checkpoint)
         .partitionBy(*EXPORT_PARTITIONS)
