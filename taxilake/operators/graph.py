@@ -19,26 +19,27 @@ def zone_trip_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-# Edges per shuffle partition inside the iteration; the zone graph has at most the
-# square of the zone count, so it usually runs in one partition.
-EDGES_PER_PARTITION = 500_000
+# Matrix entries per shuffle partition; the zone graph has at most the square of the
+# zone count, so it usually fits in one partition.
+ENTRIES_PER_PARTITION = 2_000_000
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 600, block: int = 10) -> DataFrame:
-    """Weighted PageRank by power iteration; returns ``(id, rank)``.
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
+             max_iter: int = 400, squarings: int = 5) -> DataFrame:
+    """Weighted PageRank; returns ``(id, rank)``.
 
     The ranks solve ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)``, where
     ``D`` is the rank held by vertices without out-edges. Teleport and dangling mass
-    are both spread evenly, so ``r`` is proportional to the solution ``x`` of
-    ``x = 1/N + d * sum_u x(u) w(u,v)/W(u)``, normalised at the end.
+    are both spread evenly, so ``r`` is proportional to the solution of
+    ``x = c + A^T x`` with ``c = 1/N`` and ``A = d * w(u,v)/W(u)``; it is normalised at
+    the end.
 
-    Vertices without in-edges keep ``x = 1/N``, so only vertices with in-edges are
-    iterated, and what the others send is a constant row per target. An iteration is
-    then one broadcast join of the values with the transitions, a union with the
-    constant rows and one grouping on the target. ``block`` iterations form one
-    plan; the values are checkpointed to the shared folder after each block, cutting
-    the lineage, and the change over the block decides whether to stop.
+    Unrolling ``k`` steps gives ``x(t+k) = b_k + (A^k)^T x(t)``, with
+    ``b_2k = b_k + (A_k)^T b_k`` and ``A_2k = A_k A_k``. ``squarings`` matrix
+    products (joins on the middle vertex, grouped on the end points) build a
+    ``2^squarings``-step operator, so far fewer iterations are needed. Every step is a
+    union of rows and one grouping; each result is checkpointed to the shared folder,
+    cutting the lineage. The operator has at most N^2 entries, N the number of zones.
     """
     spark = edges.sparkSession
     shared_folder(spark)
@@ -49,55 +50,52 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("rank", F.lit(None).cast("double"))
-    base = 1.0 / n
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-    receivers = transitions.select(F.col("dst").alias("id")).distinct()
-    unfed = vertices.join(receivers, "id", "left_anti")
-    # Targets of unfed vertices get a fixed share each iteration; every receiver
-    # gets a row (possibly zero) so it never drops out of the grouping.
-    fixed = (
-        transitions.join(unfed.withColumnRenamed("id", "src"), "src", "left_semi")
-        .select(F.col("dst").alias("id"), (F.lit(base) * F.col("p")).alias("_c"))
-        .unionByName(receivers.select("id", F.lit(0.0).alias("_c")))
-        .groupBy("id")
-        .agg(F.sum("_c").alias("_c"))
-    ).checkpoint()
-    fed_transitions = broadcast_if_bounded(
-        transitions.join(receivers.withColumnRenamed("id", "src"), "src", "left_semi").checkpoint()
-    )
-
-    edge_count = fed_transitions.count()
     conf = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(conf)
-    spark.conf.set(conf, str(max(1, min(int(configured), edge_count // EDGES_PER_PARTITION + 1))))
+    spark.conf.set(conf, str(max(1, min(int(configured), (n * n) // ENTRIES_PER_PARTITION + 1))))
     try:
-        values = _iterate(receivers, fed_transitions, fixed, base, damping, tol, max_iter, block)
+        values = _solve(edges, vertices, n, damping, tol, max_iter, squarings)
     finally:
         spark.conf.set(conf, configured)
-    everything = values.unionByName(unfed.select("id", F.lit(base).alias("x")))
-    total = everything.agg(F.sum("x")).first()[0]
-    return everything.select("id", (F.col("x") / F.lit(total)).alias("rank"))
+    total = values.agg(F.sum("x")).first()[0]
+    return values.select("id", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def _iterate(receivers: DataFrame, fed_transitions: DataFrame, fixed: DataFrame, base: float,
-             damping: float, tol: float, max_iter: int, block: int) -> DataFrame:
-    values = receivers.select("id", F.lit(base).alias("x"))
-    for _ in range(0, max_iter, block):
+def _apply(vector: DataFrame, matrix: DataFrame, offset: DataFrame) -> DataFrame:
+    """``offset + matrix^T vector``, as a union of rows grouped per vertex."""
+    sent = vector.withColumnRenamed("id", "src").join(matrix, "src").select(
+        F.col("dst").alias("id"), (F.col("x") * F.col("a")).alias("x")
+    )
+    return offset.unionByName(sent).groupBy("id").agg(F.sum("x").alias("x"))
+
+
+def _solve(edges: DataFrame, vertices: DataFrame, n: int, damping: float, tol: float,
+           max_iter: int, squarings: int) -> DataFrame:
+    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
+    matrix = edges.join(out_weight, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("a")
+    ).checkpoint()
+    offset = vertices.select("id", F.lit(1.0 / n).alias("x")).checkpoint()
+    steps = 1
+    for _ in range(squarings):
+        bounded = broadcast_if_bounded(matrix)
+        offset = _apply(offset, bounded, offset).checkpoint()
+        left = matrix.select("src", F.col("dst").alias("_mid"), F.col("a").alias("_a1"))
+        right = matrix.select(F.col("src").alias("_mid"), "dst", F.col("a").alias("_a2"))
+        matrix = (
+            left.join(right, "_mid").groupBy("src", "dst").agg(F.sum(F.col("_a1") * F.col("_a2")).alias("a"))
+        ).checkpoint()
+        steps *= 2
+    operator = broadcast_if_bounded(matrix)
+    values = offset
+    for _ in range(0, max_iter, steps):
         previous = values
-        for _ in range(block):
-            sent = values.withColumnRenamed("id", "src").join(fed_transitions, "src").select(
-                F.col("dst").alias("id"), (F.col("x") * F.col("p")).alias("_c")
-            )
-            values = sent.unionByName(fixed).groupBy("id").agg(
-                (F.lit(base) + F.lit(damping) * F.sum("_c")).alias("x")
-            )
-        values = values.checkpoint()
+        values = _apply(values, operator, offset).checkpoint()
         change = (
             values.join(previous.select("id", F.col("x").alias("_old")), "id")
             .agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("delta"))
             .first()["delta"]
         )
-        if change is not None and change < tol * block:
+        if change is not None and change < tol:
             break
     return values

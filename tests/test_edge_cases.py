@@ -340,3 +340,24 @@ def test_distinct_journeys_exact_and_sketch_agree(spark, sf001):
     for day, (n, d) in exact.items():
         assert sketch[day][0] == n
         assert abs(sketch[day][1] - d) <= 0.05 * d
+
+
+def test_pagerank_matches_power_iteration(spark):
+    from taxilake.operators.graph import pagerank
+
+    # A made-up graph: a self-loop, a vertex with no out-edges (4) and one with no
+    # in-edges (5).
+    edges = [(1, 2, 3.0), (2, 1, 1.0), (2, 3, 2.0), (3, 3, 1.0), (3, 4, 5.0), (5, 1, 1.0), (1, 4, 2.0)]
+    got = {r.id: r.rank for r in pagerank(spark.createDataFrame(edges, "src bigint, dst bigint, w double")).collect()}
+    ids = sorted({u for u, _, _ in edges} | {v for _, v, _ in edges})
+    n = len(ids)
+    out = {u: sum(w for a, _, w in edges if a == u) for u in ids}
+    rank = {v: 1.0 / n for v in ids}
+    for _ in range(2000):
+        dangling = sum(rank[u] for u in ids if out[u] == 0)
+        rank = {
+            v: 0.15 / n + 0.85 * (sum(rank[u] * w / out[u] for u, t, w in edges if t == v) + dangling / n)
+            for v in ids
+        }
+    assert got.keys() == rank.keys()
+    assert all(abs(got[v] - rank[v]) < 1e-12 for v in ids)
