@@ -18,7 +18,7 @@ CSV_COLUMNS = [f.name for f in ZONE_CSV_SCHEMA.fields]
 # breaks survive a write and a read. NULL is written as the conventional \N so it
 # stays apart from empty text (a quoted empty field).
 NULL_MARKER = "\\N"
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
@@ -48,7 +48,7 @@ def snapshot_as_dimension_input(snapshot: DataFrame) -> DataFrame:
 def write_zone_csv(snapshot: DataFrame, path: str, mode: str = "overwrite",
                    null_value: str = NULL_MARKER) -> None:
     """Write a lookup as CSV with a header line."""
-    snapshot.select(*CSV_COLUMNS).write.mode(mode).options(**_CSV_OPTIONS).option("nullValue", null_value).csv(path)
+    snapshot.select(*CSV_COLUMNS).write.mode(mode).options(**CSV_OPTIONS).option("nullValue", null_value).csv(path)
 
 
 def read_zone_csv(spark: SparkSession, path: str, infer: bool = True,
@@ -56,7 +56,7 @@ def read_zone_csv(spark: SparkSession, path: str, infer: bool = True,
     """Read a lookup CSV with its header. Inference costs an extra pass over the file;
     jobs that know the layout pass ``infer=False`` to use the declared schema. Files
     published with empty fields for missing values are read with ``null_value=""``."""
-    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", null_value)
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", null_value)
     if infer:
         reader = reader.option("inferSchema", "true")
     else:

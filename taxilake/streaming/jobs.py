@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +29,7 @@ from taxilake.operators.enrich import enrich_trips
 from taxilake.schemas import LANDED_TRIP_SCHEMA, PARTITION_MONTH, PICKUP, PROCESSED, ZONE_CSV_SCHEMA
 from taxilake.sinks.export import EXPORT_PARTITIONS, JSON_OPTIONS
 from taxilake.sinks.layers import Lakehouse
+from taxilake.sources.zones import CSV_OPTIONS, NULL_MARKER
 
 # Event time outside this range is a meter glitch and never moves the watermark.
 EVENT_START = dt.date(2025, 4, 1)
@@ -254,10 +256,11 @@ def stream_enriched_export(spark: SparkSession, landing: str, zones: DataFrame,
 def read_zone_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Landed zone lookup CSV files, one file per micro-batch, oldest first; the
     snapshot date is taken from the file's folder name (``snapshot_date=...``)."""
-    schema = ZONE_CSV_SCHEMA.add("snapshot_date", "date")
+    schema = T.StructType(ZONE_CSV_SCHEMA.fields + [T.StructField("snapshot_date", T.DateType())])
     return (
         spark.readStream.schema(schema)
-        .option("header", "true")
+        .options(**CSV_OPTIONS)
+        .option("nullValue", NULL_MARKER)
         .option("maxFilesPerTrigger", 1)
         .csv(landing)
     )

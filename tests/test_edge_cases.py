@@ -361,3 +361,22 @@ def test_pagerank_matches_power_iteration(spark):
         }
     assert got.keys() == rank.keys()
     assert all(abs(got[v] - rank[v]) < 1e-12 for v in ids)
+
+
+def test_forecast_covers_every_zone_and_day(spark, sf001):
+    from taxilake.plans import trips
+
+    forecast = trips.zone_demand_forecast_query(spark, sf001)
+    zones = forecast.select("PULocationID").distinct().count()
+    assert forecast.count() == zones * 31
+    assert forecast.where("forecast_trips < 0 OR actual_trips < 0").count() == 0
+    assert forecast.select(F.min("pickup_date"), F.max("pickup_date")).first() == (dt.date(2025, 10, 1), dt.date(2025, 10, 31))
+
+
+def test_clusters_assign_every_zone_once(spark, sf001):
+    from taxilake.plans import trips
+
+    clusters = trips.zone_demand_clusters_query(spark, sf001)
+    rows = clusters.collect()
+    assert len(rows) == len({r.location_id for r in rows})
+    assert all(0 <= r.cluster < 6 and 0 <= r.peak_hour < 24 and r.trips > 0 for r in rows)
