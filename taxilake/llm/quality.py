@@ -139,9 +139,13 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "tex
 
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with their columns as they were."""
+    """The rows of ``docs`` that no rule rejects, with their columns as they were.
+
+    Rejected rows unpack to nothing and are not filtered out: Spark would move a filter below the
+    measures and compute them all over again inside it.
+    """
     inner = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))
-    return judge(inner, rules).where("kept").select("row.*")
+    return judge(inner, rules).select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
