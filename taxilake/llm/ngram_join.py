@@ -7,10 +7,10 @@ sets save most of the work that is left:
 
 * Lists hold sets in order of size with the place of the shingle in each set. Size and
   place bound the overlap that is still possible, so whole blocks of a list are skipped.
-* Copies of a text form large groups whose members all link. Each set is first compared
-  with the one set before it that it shares most lists with. If they link, it takes over
-  that set's component, and only pairs across components are compared afterwards. What is
-  asked for is the component of each document, and no link between components is missed.
+* Copies of a text form large groups around it. Each set is first compared with one other,
+  the leading set of most of its lists. If they link, it takes over that set's component,
+  and only pairs across components are compared afterwards. What is asked for is the
+  component of each document, and no link between components is missed.
 
 The global order comes from counters of fixed size over all documents. They only order
 the shingles, so any counts give exact results.
@@ -129,73 +129,82 @@ def possible(n: np.ndarray, i: np.ndarray, m: np.ndarray, j: np.ndarray, percent
     return (100 * np.minimum(n, m) >= percent * np.maximum(n, m)) & ((100 + percent) * overlap >= percent * (n + m))
 
 
-def earlier_partners(percent: int):
-    """Stream sorted lists; give each entry the first and the previous set of its list, if they may be similar."""
+def shared_entries(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream sorted lists and drop those with one entry, which link nothing.
+
+    The first and the last entry of a batch stay, since their list may go on outside it.
+    """
+    for part in parts:
+        if part.num_rows:
+            shingle = part.column("shingle").to_numpy()
+            same = shingle[1:] == shingle[:-1]
+            yield part.filter(pa.array(np.r_[True, same] | np.r_[same, True]))
+
+
+def pairs_of_list(n: np.ndarray, place: np.ndarray, root: np.ndarray, percent: int, block: int) -> Iterator[np.ndarray]:
+    """Pairs (row numbers) of one long list that may be similar and lie in different components.
+
+    Each block of the list is held against the blocks after it until the sizes are too far
+    apart, and a block whose best place leaves too little overlap is skipped.
+    """
+    starts = np.arange(0, len(n), block)
+    left = np.maximum.reduceat(n - place, starts)  # the most that any set of a block still shares
+    for x, at in enumerate(starts):
+        a = np.arange(at, min(at + block, len(n)))
+        for y in range(x, len(starts)):
+            b = np.arange(starts[y], min(starts[y] + block, len(n)))
+            if 100 * n[a[-1]] < percent * n[b[0]]:
+                break
+            if (100 + percent) * min(left[x], left[y]) < percent * (n[a[0]] + n[b[0]]):
+                continue
+            fits = possible(n[a, None], place[a, None], n[None, b], place[None, b], percent)
+            i, j = np.nonzero(fits & (root[a, None] != root[None, b]))
+            yield np.stack([a[i], b[j]], 1)
+
+
+def crossing_pairs(percent: int, block: int = 128):
+    """Stream sorted lists (shingle, n, place, node, root) into pairs across components that may be similar."""
+
+    def of_lists(rows: np.ndarray) -> pa.RecordBatch:
+        shingle, n, place, node, root = rows.T
+        begins = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
+        sizes = np.diff(np.r_[begins, len(rows)])
+        found = [np.empty((0, 2), np.int64)]
+        for at, size in zip(begins[sizes > block], sizes[sizes > block], strict=True):
+            own = slice(at, at + size)
+            found += [at + pair for pair in pairs_of_list(n[own], place[own], root[own], percent, block)]
+        # Short lists are compared all at once: each row with the next one, the one after it, and so on.
+        after = np.repeat(begins + sizes, sizes) - np.arange(len(rows)) - 1
+        i = np.flatnonzero((after > 0) & np.repeat(sizes <= block, sizes))
+        step = 1
+        while len(i):
+            j = i + step
+            fits = possible(n[i], place[i], n[j], place[j], percent) & (root[i] != root[j])
+            found.append(np.stack([i[fits], j[fits]], 1))
+            step += 1
+            i = i[after[i] >= step]
+        pairs = np.unique(np.sort(node[np.concatenate(found)], axis=1), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     def stream(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = before = None  # the first and the last row of the list that is being read
+        held: list[np.ndarray] = []  # the list that may go on in the next batch
         for part in parts:
             if not part.num_rows:
                 continue
             rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in part.columns], 1)
-            if before is not None:
-                rows = np.concatenate([head[None], before[None], rows])
-            fresh = np.r_[True, rows[1:, 0] != rows[:-1, 0]]
-            first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-            prior = np.maximum(np.arange(len(rows)) - 1, first)
-            out = slice(0 if before is None else 2, None)
-            partners = []
-            for other in (first, prior):
-                a, b = rows[out], rows[other[out]]
-                fits = possible(a[:, 1], a[:, 3], b[:, 1], b[:, 3], percent) & (a[:, 2] != b[:, 2])
-                partners.append(pa.array(b[:, 2], pa.int64(), mask=~fits))
-            head, before = rows[first[-1]], rows[-1]
-            # Lists with one entry link nothing. The last list may go on in the next batch or range.
-            ends = np.r_[np.flatnonzero(fresh)[1:], len(rows)]
-            alone = np.repeat(np.diff(np.r_[np.flatnonzero(fresh), len(rows)]) == 1, ends - np.flatnonzero(fresh))
-            alone[-1] = False
-            alone[: 1 + 2 * (out.start > 0)] = False
-            found = pa.RecordBatch.from_arrays(
-                [*(pa.array(rows[out, k], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int64(), pa.int32()))), *partners],
-                names=["shingle", "n", "node", "place", "first", "prior"],
-            )
-            yield found.filter(pa.array(~alone[out]))
+            last = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
+            if held and (last or held[0][0, 0] != rows[0, 0]):
+                yield of_lists(np.concatenate([*held, rows[:last]]))
+                held = []
+            elif last:
+                yield of_lists(rows[:last])
+            held.append(rows[last:])
+        if held:
+            yield of_lists(np.concatenate(held))
 
     return stream
 
 
-def crossing_pairs(percent: int, block: int = 256):
-    """All pairs of one list that may be similar and lie in different components.
-
-    A list is sorted by size. Each block of it is held against the blocks after it until the
-    sizes are too far apart, and a block whose best place leaves too little overlap is skipped.
-    """
-
-    def pairs(key: tuple, rows: pa.Table) -> pa.Table:
-        n, place, node, root = (rows.column(c).to_numpy().astype(np.int64) for c in ("n", "place", "node", "root"))
-        order = np.lexsort((place, n))
-        n, place, node, root = n[order], place[order], node[order], root[order]
-        starts = np.arange(0, len(n), block)
-        left = np.maximum.reduceat(n - place, starts)  # the most that any set of a block still shares
-        found = []
-        for x, at in enumerate(starts):
-            a = slice(at, at + block)
-            for y in range(x, len(starts)):
-                b = slice(starts[y], starts[y] + block)
-                if 100 * n[a][-1] < percent * n[b][0]:
-                    break
-                if (100 + percent) * min(left[x], left[y]) < percent * (n[a][0] + n[b][0]):
-                    continue
-                fits = possible(n[a, None], place[a, None], n[None, b], place[None, b], percent)
-                i, j = np.nonzero(fits & (root[a, None] != root[None, b]))
-                found.append(np.stack([node[a][i], node[b][j]], 1))
-        both = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-        both = np.unique(np.sort(both, 1), axis=0)
-        return pa.table({"a": pa.array(both[:, 0]), "b": pa.array(both[:, 1])})
-
-    return pairs
-
-
 def linked(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough, by the whole sets."""
 
@@ -229,7 +238,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         entries.select("shingle", "n", "node", "place")
         .repartitionByRange("shingle", "n", "node")
         .sortWithinPartitions("shingle", "n", "node")
-        .mapInArrow(earlier_partners(percent), "shingle long, n int, node long, place int, first long, prior long")
+        .mapInArrow(shared_entries, "shingle long, n int, node long, place int")
     )
     lists = saved(lists, "shingle-lists")
 
@@ -237,10 +246,14 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     chosen = known.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = saved(bodies.join(chosen, "doc_id").dropDuplicates(["node"]), "shared-texts")
 
-    partner = F.explode(F.array("first", "prior"))
+    # The text that copies stem from shares more lists than they do: it leads each list it is in.
+    rank = lists.groupBy("node").agg(F.count("*").alias("shared"))
+    ranked = lists.select("shingle", "node").join(rank, "node")
+    leaders = ranked.groupBy("shingle").agg(F.max(F.struct("shared", "node"))["node"].alias("b"))
     best = (
-        lists.select(F.col("node").alias("a"), partner.alias("b"))
-        .where("b is not null")
+        lists.select("shingle", F.col("node").alias("a"))
+        .join(leaders, "shingle")
+        .where("a != b")
         .groupBy("a", "b")
         .count()
         .groupBy("a")
@@ -254,8 +267,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     mixed = labelled.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     crossing = (
         labelled.join(mixed.select("shingle"), "shingle", "left_semi")
-        .groupBy("shingle")
-        .applyInArrow(crossing_pairs(percent), "a long, b long")
+        .select("shingle", "n", "place", "node", "root")
+        .repartition("shingle")
+        .sortWithinPartitions("shingle", "n", "place")
+        .mapInArrow(crossing_pairs(percent), "a long, b long")
         .distinct()
     )
     more = linked(saved(crossing, "crossing-pairs"), sets, size, percent)
