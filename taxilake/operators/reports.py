@@ -169,7 +169,7 @@ def zone_revenue_rank_by_borough(trips: DataFrame, zones: DataFrame) -> DataFram
     """Every zone of a lookup with its pickups and revenue, ranked by revenue within
     its borough (ties share a rank, the next rank skips)."""
     per_zone = trips.groupBy(F.col("PULocationID").alias("location_id")).agg(
-        F.count(F.lit(1)).alias("_trips"), F.sum("total_amount").alias("_revenue")
+        F.count(F.lit(1)).alias("_trips"), exact_sum("total_amount").alias("_revenue")
     ).where(F.col("location_id").isNotNull())
     joined = zones.select("borough", "location_id", "zone").join(per_zone, "location_id", "left")
     ranked = joined.select(
@@ -183,22 +183,23 @@ def zone_revenue_rank_by_borough(trips: DataFrame, zones: DataFrame) -> DataFram
     return ranked.withColumn("revenue_rank", F.rank().over(order).cast("int"))
 
 
-def top_pickup_boroughs(enriched: DataFrame, k: int = 5) -> DataFrame:
+def top_pickup_boroughs(journeys: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` pickup boroughs with the most trips; NULL is a group; ties go to the
-    borough first in order, NULL last."""
+    borough first in order, NULL last. ``journeys`` counts trips in ``trips``."""
     return (
-        enriched.groupBy("pu_borough")
-        .agg(F.count(F.lit(1)).alias("pick_ups"))
+        journeys.groupBy("pu_borough")
+        .agg(F.sum("trips").alias("pick_ups"))
         .orderBy(F.col("pick_ups").desc(), F.col("pu_borough").asc_nulls_last())
         .limit(k)
     )
 
 
-def top_borough_journeys(enriched: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent directed borough-to-borough journeys."""
+def top_borough_journeys(journeys: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent directed borough-to-borough journeys. ``journeys`` counts
+    trips in ``trips``."""
     return (
-        enriched.groupBy("pu_borough", "do_borough")
-        .agg(F.count(F.lit(1)).alias("total_trips"))
+        journeys.groupBy("pu_borough", "do_borough")
+        .agg(F.sum("trips").alias("total_trips"))
         .orderBy(
             F.col("total_trips").desc(),
             F.col("pu_borough").asc_nulls_last(),

@@ -11,10 +11,11 @@ def stratified_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     Every stratum (vendor code and pickup month, or any other) then yields about
     ``fraction`` of its rows, within a few standard deviations, with no per-stratum
-    state: one pass, no shuffle, however large or skewed a stratum is. Repeated rows
-    are drawn independently. The draw depends only on the seed and the input's
-    partitioning, so the same input read the same way gives the same sample.
+    state: one pass, no shuffle, however large or skewed a stratum is. The draw is a
+    hash of the row and the seed, so the same seed gives the same sample however the
+    input is split; exact repeats of a row are drawn together.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return rows.where(F.rand(seed) < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**31)) / F.lit(2.0**31)
+    return rows.where(draw < F.lit(fraction))

@@ -113,14 +113,13 @@ def trip_parquet_append_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded_state(spark: SparkSession, folder: str, name: str) -> L.Pipeline:
-    """Bronze as the ingest log says it was loaded: each logged load of a file holds
-    that file's rows, stamped with that load's time."""
+    """Bronze as the list of loads says it was filled: each load of a file holds that
+    file's rows, stamped with that load's time."""
     p, _ = new_pipeline(spark, name)
     log = read_named_table(spark, folder, "ingested_files")
     trips = read_landed_trips(spark, folder)
     bronze = trips.join(log, SOURCE_FILE).select(*trips.columns, F.col(PROCESSED).cast("timestamp"))
     p.lake.overwrite(bronze, *L.BRONZE)
-    L.record_ingested(p, log.select(F.col(SOURCE_FILE).alias("path")), None)
     return p
 
 

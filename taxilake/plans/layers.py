@@ -21,14 +21,13 @@ from taxilake.operators import cleanse, enrich, quality, summary
 from taxilake.plans.zones import DIMENSION, load_zone_dimension, update_zone_dimension
 from taxilake.schemas import PICKUP, PROCESSED, SOURCE_FILE
 from taxilake.sinks import export as exporting
-from taxilake.sinks.layers import Lakehouse, normalized_path, table_location
+from taxilake.sinks.layers import Lakehouse, is_inside, table_location
 from taxilake.sources import trips as landed
 
 BRONZE = ("bronze", "yellow_trips_raw")
 CLEANSED = ("silver", "yellow_trips_cleansed")
 ENRICHED = ("silver", "yellow_trips_enriched")
 GOLD = ("gold", "daily_trip_summary")
-INGEST_LOG = ("bronze", "ingested_files")
 EXPORT_TABLE = "export.yellow_trips_export"
 
 
@@ -44,8 +43,8 @@ class Pipeline:
     def spark(self) -> SparkSession:
         return self.lake.spark
 
-    def read(self, layer: tuple[str, str]) -> DataFrame:
-        return self.lake.read(*layer)
+    def read(self, layer: tuple[str, str], since=None, until=None) -> DataFrame:
+        return self.lake.read(*layer, since=since, until=until)
 
     def export(self) -> DataFrame:
         return self.spark.table(self.export_table)
@@ -120,9 +119,9 @@ def run_month(p: Pipeline, landed_rows: DataFrame, month, zone_csv: str | None,
 
     Bronze gets the month's landed folder, whatever the pickups; the zone dimension
     takes the new lookup; cleansed, enriched, gold and the export get the month's
-    trips (pickup date in the month and drop-off date before the next), each stage
-    reading the table the previous stage appended to. No duplicate check: a rerun
-    appends again.
+    trips (pickup date in the month and drop-off date before the next). Each stage
+    passes on the rows it appended, not what its table held before. No duplicate
+    check: a rerun appends again.
     """
     first = month_start(month)
     folder = landed.landed_files_in_month_range(first.year, [first.month], folder_template)[0]
@@ -132,36 +131,26 @@ def run_month(p: Pipeline, landed_rows: DataFrame, month, zone_csv: str | None,
     if zone_csv is not None:
         update_zone_dimension(p.lake, zone_csv, run_time)
 
-    cleansed = cleanse.cleanse_month(p.read(BRONZE), first, MONTHLY)
+    # Late drop-offs aside, the month's trips lie in its own and later pickup months.
+    cleansed = cleanse.cleanse_month(p.read(BRONZE, since=first), first, MONTHLY)
     p.lake.append(cleansed, *CLEANSED)
-
-    month_cleansed = _month_rows(p.read(CLEANSED), first)
-    enriched = enrich.enrich_trips(month_cleansed, p.read(DIMENSION))
+    enriched = enrich.enrich_trips(cleansed, p.read(DIMENSION))
     p.lake.append(enriched, *ENRICHED)
-
-    month_enriched = _month_rows(p.read(ENRICHED), first)
-    gold = summary.daily_summary(month_enriched)
+    gold = summary.daily_summary(enriched)
     p.lake.append(gold, *GOLD, month_of="pickup_date")
-
-    exported = _append_export(p, _month_rows(p.read(ENRICHED), first))
-    return MonthResult(new_bronze, cleansed, enriched, gold, exported)
-
-
-def _month_rows(rows: DataFrame, first: dt.date) -> DataFrame:
-    return cleanse.filter_trip_month(rows, first)
+    return MonthResult(new_bronze, cleansed, enriched, gold, _append_export(p, enriched))
 
 
 def _append_export(p: Pipeline, rows: DataFrame) -> DataFrame:
     """Append to the export; the first append also registers the table. Returns the
-    export read back for the months appended."""
-    months = [r[0] for r in rows.select(year_month(PICKUP)).distinct().collect()]
+    appended records as the export shows them."""
     exporting.write_export(rows, p.export_path, mode="append")
     schema = exporting.export_schema(rows.schema)
-    if not table_location(p.spark, p.export_table).startswith(normalized_path(p.export_path)):
+    if not is_inside(p.spark, table_location(p.spark, p.export_table), p.export_path):
         exporting.register_export_table(p.spark, p.export_table, p.export_path, schema)
     else:
         p.spark.catalog.recoverPartitions(p.export_table)
-    return p.export().where(F.col("year_month").isin(months))
+    return exporting.with_year_month(rows).select(*p.export().columns)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -177,24 +166,15 @@ def ingest_month_range(p: Pipeline, landed_rows: DataFrame, year: int, months, l
     return p.read(BRONZE)
 
 
-def record_ingested(p: Pipeline, files: DataFrame, load_time: dt.datetime | None) -> None:
-    """Log loaded files, one row per (file, load)."""
-    log = files.select(F.col("path").alias(SOURCE_FILE), cleanse.load_time_literal(load_time).alias(PROCESSED))
-    if p.lake.exists(*INGEST_LOG):
-        log.write.insertInto(p.lake.name(*INGEST_LOG), overwrite=False)
-    else:
-        p.lake.ensure_database(INGEST_LOG[0])
-        log.write.mode("overwrite").format("parquet").option("path", p.lake.location(*INGEST_LOG)).saveAsTable(
-            p.lake.name(*INGEST_LOG)
-        )
-
-
 def new_landed_files(p: Pipeline, listing: DataFrame) -> DataFrame:
-    """Listed parquet files with content that the ingest log does not hold."""
+    """Listed parquet files with content of which bronze has no rows.
+
+    Bronze itself says what it holds, so every loader and purge counts and a crash
+    after an append cannot load a file twice. One short column is read."""
     candidates = listing.where(F.col("path").endswith(".parquet") & (F.col("length") > 0)).select("path").distinct()
-    if not p.lake.exists(*INGEST_LOG):
+    if not p.lake.exists(*BRONZE):
         return candidates
-    seen = p.read(INGEST_LOG).select(F.col(SOURCE_FILE).alias("path")).distinct()
+    seen = p.read(BRONZE).select(F.col(SOURCE_FILE).alias("path")).distinct()
     return candidates.join(seen, "path", "left_anti")
 
 
@@ -202,9 +182,7 @@ def ingest_new_files(p: Pipeline, landed_rows: DataFrame, listing: DataFrame,
                      load_time: dt.datetime | None) -> tuple[DataFrame, bool]:
     """Append the rows of landed files not loaded before; report whether any was new.
 
-    The file list is checked against the ingest log (one row per file and load), not
-    by scanning bronze. Files are validated before anything is written, and logged
-    after their rows are appended, so a second run appends nothing.
+    Files are validated before anything is written. A second run appends nothing.
     """
     # File paths only: one short row per landed file, never trip rows.
     paths = [r["path"] for r in new_landed_files(p, listing).collect()]
@@ -215,7 +193,6 @@ def ingest_new_files(p: Pipeline, landed_rows: DataFrame, listing: DataFrame,
     quality.assert_loadable(report)
     rows = cleanse.stamp_processed_time(landed.rows_of_files(landed_rows, file_list), load_time)
     p.lake.append(rows, *BRONZE)
-    record_ingested(p, file_list, load_time)
     return rows, True
 
 
@@ -282,16 +259,16 @@ def replace_month(p: Pipeline, month, bronze_rows: DataFrame | None, labels=MONT
     key = first.strftime("%Y-%m")
     if bronze_rows is not None:
         p.lake.replace_month(bronze_rows, *BRONZE, first)
-    month_bronze = cleanse.filter_pickup_month(p.read(BRONZE), first)
+    month_bronze = cleanse.filter_pickup_month(p.read(BRONZE, first, first), first)
     p.lake.replace_month(cleanse.cleanse_trips(month_bronze, labels), *CLEANSED, first)
-    month_cleansed = cleanse.filter_pickup_month(p.read(CLEANSED), first)
+    month_cleansed = cleanse.filter_pickup_month(p.read(CLEANSED, first, first), first)
     p.lake.replace_month(enrich.enrich_trips(month_cleansed, p.read(DIMENSION)), *ENRICHED, first)
-    month_enriched = cleanse.filter_pickup_month(p.read(ENRICHED), first)
+    month_enriched = cleanse.filter_pickup_month(p.read(ENRICHED, first, first), first)
     p.lake.replace_month(summary.daily_summary(month_enriched), *GOLD, first, month_of="pickup_date")
-    if table_location(p.spark, p.export_table).startswith(normalized_path(p.export_path)):
-        exporting.replace_export_months(p.spark, cleanse.filter_pickup_month(p.read(ENRICHED), first), p.export_table, [key])
+    if is_inside(p.spark, table_location(p.spark, p.export_table), p.export_path):
+        exporting.replace_export_months(p.spark, cleanse.filter_pickup_month(p.read(ENRICHED, first, first), first), p.export_table, [key])
     else:
-        _append_export(p, cleanse.filter_pickup_month(p.read(ENRICHED), first))
+        _append_export(p, cleanse.filter_pickup_month(p.read(ENRICHED, first, first), first))
 
 
 def rerun_month(p: Pipeline, landed_rows: DataFrame, month, load_time: dt.datetime | None) -> DataFrame:
@@ -300,7 +277,7 @@ def rerun_month(p: Pipeline, landed_rows: DataFrame, month, load_time: dt.dateti
     first = month_start(month)
     rows = cleanse.stamp_processed_time(cleanse.filter_pickup_month(landed_rows, first), load_time)
     replace_month(p, first, rows)
-    return cleanse.filter_pickup_month(p.read(CLEANSED), first)
+    return cleanse.filter_pickup_month(p.read(CLEANSED, first, first), first)
 
 
 def seed_dimension_from(p: Pipeline, dimension: DataFrame) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taxilake.codes import BACKFILL, MONTHLY
 from taxilake.functions.decode import decode_trip_codes
+from taxilake.functions.exact import exact_sum
 from taxilake.operators import approx, cleanse, enrich, graph, quality, reports, sample, summary
 from taxilake.operators.dimension import seed_versions
 from taxilake.plans import defaults as d
@@ -39,6 +40,18 @@ def backfill_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enrich_trips(cleansed, backfill_zones(spark, folder))
 
 
+def backfill_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched backfill trips summed by vendor and zones: ``trips`` and ``total_amount``.
+
+    Trips are summed before the zone joins, so those see one row per group. A zone with
+    several versions counts its groups as often as it would count their trips."""
+    cleansed = cleanse.cleanse_backfill(cleanse.stamp_processed_time(_trips(spark, folder), d.LOAD_TIME))
+    groups = cleansed.groupBy("vendor", "pu_location_id", "do_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("total_amount")
+    )
+    return enrich.attach_zone_names(groups, backfill_zones(spark, folder))
+
+
 # ---------------------------------------------------------------- row operators
 
 
@@ -139,23 +152,23 @@ def zone_revenue_rank_by_borough_query(spark: SparkSession, folder: str) -> Data
 
 
 def revenue_by_vendor_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_vendor(backfill_enriched(spark, folder))
+    return reports.revenue_by_vendor(backfill_journeys(spark, folder))
 
 
 def max_vendor_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.max_vendor_revenue(backfill_enriched(spark, folder))
+    return reports.max_vendor_revenue(backfill_journeys(spark, folder))
 
 
 def top_vendor_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_vendor_revenue(backfill_enriched(spark, folder))
+    return reports.top_vendor_revenue(backfill_journeys(spark, folder))
 
 
 def top_pickup_boroughs_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_pickup_boroughs(backfill_enriched(spark, folder))
+    return reports.top_pickup_boroughs(backfill_journeys(spark, folder))
 
 
 def top_borough_journeys_query(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_borough_journeys(backfill_enriched(spark, folder))
+    return reports.top_borough_journeys(backfill_journeys(spark, folder))
 
 
 # ---------------------------------------------------------------- quality

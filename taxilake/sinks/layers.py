@@ -49,11 +49,22 @@ class Lakehouse:
         )
 
     def exists(self, layer: str, table: str) -> bool:
-        """Whether this lakehouse holds the table. A table of the same name kept
-        elsewhere (another lakehouse in the same session) does not count; the next
-        overwrite re-points the name here."""
-        here = normalized_path(self.location(layer, table))
-        return table_location(self.spark, self.name(layer, table)).startswith(here)
+        """Whether this lakehouse holds the table.
+
+        Its folder decides, not the catalog: if the folder has months but the table's
+        name is free or points elsewhere (another lakehouse in the same session), the
+        name is pointed here first, so a write that follows adds to what is there.
+        """
+        name, location = self.name(layer, table), self.location(layer, table)
+        if is_inside(self.spark, table_location(self.spark, name), location):
+            return True
+        if not has_entries(self.spark, f"{location}/{PARTITION_MONTH}=*"):
+            return False
+        self.ensure_database(layer)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # external: its files stay
+        self.spark.catalog.createTable(name, path=location, source="parquet")
+        self.spark.catalog.recoverPartitions(name)
+        return True
 
     # ------------------------------------------------------------ writes
 
@@ -142,8 +153,14 @@ class Lakehouse:
 
     # ------------------------------------------------------------ reads
 
-    def read(self, layer: str, table: str) -> DataFrame:
+    def read(self, layer: str, table: str, since=None, until=None) -> DataFrame:
+        """The table's rows; ``since`` and ``until`` (days) keep whole months from the
+        one's to the other's, so files of other months are not opened."""
         df = self.spark.table(self.name(layer, table))
+        if since is not None:
+            df = df.where(F.col(PARTITION_MONTH) >= to_date_value(since).strftime("%Y-%m"))
+        if until is not None:
+            df = df.where(F.col(PARTITION_MONTH) <= to_date_value(until).strftime("%Y-%m"))
         return df.drop(PARTITION_MONTH) if PARTITION_MONTH in df.columns else df
 
     def months(self, layer: str, table: str) -> list[str | None]:
@@ -173,9 +190,8 @@ class Lakehouse:
                 empty = self.spark.createDataFrame([], self.read(layer, table).schema)
                 self._overwrite_partition(empty, layer, table, month)
                 continue
-            kept = self.read(layer, table).where(
-                (year_month(ts_col) == F.lit(month)) & (F.col(ts_col) < _bound(ts_col, first_day, self.read(layer, table)))
-            )
+            stored = self.read(layer, table, first_day, first_day)
+            kept = stored.where(F.col(ts_col) < _bound(ts_col, first_day, stored))
             folder = f"{staging or self.root + '/_staging'}/{layer}-{table}-{month}-{uuid.uuid4().hex[:8]}"
             kept.write.mode("overwrite").parquet(folder)
             self._overwrite_partition(self.spark.read.parquet(folder), layer, table, month)
@@ -186,17 +202,33 @@ def table_location(spark: SparkSession, name: str) -> str:
     if not spark.catalog.tableExists(name):
         return ""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return normalized_path(rows[0]["data_type"]) if rows else ""
+    return rows[0]["data_type"] if rows else ""
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark's own readers and writers resolve them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and without doubled slashes, so that paths can be compared."""
+    found, store = _hadoop_path(spark, path)
+    return store.makeQualified(found).toString().rstrip("/")
+
+
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies in it; an empty path is nowhere."""
+    if not path:
+        return False
+    here = qualified_path(spark, folder)
+    return f"{qualified_path(spark, path)}/".startswith(f"{here}/")
 
 
-def normalized_path(path: str) -> str:
-    """A local path without its ``file:`` scheme, so catalog locations compare with
-    the folders jobs were given; other schemes are kept."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def has_entries(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    found, store = _hadoop_path(spark, pattern)
+    return bool(store.globStatus(found))
 
 
 def _bound(ts_col: str, day: dt.date, df: DataFrame):

@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +139,10 @@ def upsert_by_key(path: str, keys: list[str], month_of: str):
             if _has_rows(spark, path):
                 months = [r[0] for r in rows.select(PARTITION_MONTH).distinct().collect()]
                 current = spark.read.parquet(path).where(F.col(PARTITION_MONTH).isin(months))
-                kept = current.join(rows.select(*keys), keys, "left_anti").select(*rows.columns)
+                # NULL is a key like any other.
+                fresh = rows.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
+                same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys))
+                kept = current.join(fresh, same, "left_anti").select(*rows.columns)
                 rows = kept.unionByName(rows)
             staged = f"{path}-staging/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
             rows.write.mode("overwrite").parquet(staged)
