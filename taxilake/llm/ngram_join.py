@@ -248,12 +248,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
 
     # The text that copies stem from shares more lists than they do: it leads each list it is in.
     rank = lists.groupBy("node").agg(F.count("*").alias("shared"))
-    ranked = lists.select("shingle", "node").join(rank, "node")
-    leaders = ranked.groupBy("shingle").agg(F.max(F.struct("shared", "node"))["node"].alias("b"))
+    leaders = (
+        lists.join(rank, "node")
+        .groupBy("shingle")
+        .agg(F.max(F.struct("shared", "node", "n", "place")).alias("lead"))
+        .select("shingle", F.col("lead.node").alias("b"), F.col("lead.n").alias("m"), F.col("lead.place").alias("j"))
+    )
+    # The bounds of ``possible`` spare most pairs the comparison of their texts.
+    sizes_fit = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    enough_left = (100 + percent) * F.least(F.col("n") - F.col("place"), F.col("m") - F.col("j")) >= percent * (F.col("n") + F.col("m"))
     best = (
-        lists.select("shingle", F.col("node").alias("a"))
+        lists.withColumnRenamed("node", "a")
         .join(leaders, "shingle")
-        .where("a != b")
+        .where((F.col("a") != F.col("b")) & sizes_fit & enough_left)
         .groupBy("a", "b")
         .count()
         .groupBy("a")
