@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.cleanse import load_time_literal
-from taxilake.operators.joins import broadcast_if_bounded
 from taxilake.schemas import ZONE_ATTRIBUTES, ZONE_KEY
 
 DIMENSION_COLUMNS = [ZONE_KEY, *ZONE_ATTRIBUTES, "effective_date", "end_date"]
@@ -80,7 +79,7 @@ def close_changed(dimension: DataFrame, snapshot: DataFrame, run_time: dt.dateti
     cond = F.col(key) == F.col("_c_key")
     for a in attributes:
         cond = cond & F.col(a).eqNullSafe(F.col(f"_c_{a}"))
-    marked = dimension.join(broadcast_if_bounded(changed), cond, "left")
+    marked = dimension.join(changed, cond, "left")
     closing = F.col("end_date").isNull() & F.coalesce(F.col("_changed"), F.lit(False))
     return marked.select(
         F.col(key),

@@ -1,7 +1,8 @@
 """Silver enrichment: zone names for both trip ends and the trip's minutes.
 
-The zone dimension is small and its size is checked before it is broadcast, so the
-trip side is never shuffled for these joins; see ``broadcast_if_bounded``.
+The joins carry no hints. The zone dimension is far below Spark's own broadcast
+threshold, so the trip side is not shuffled and a hot zone costs nothing extra; a
+dimension beyond it is shuffled, and adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions.time import instant_micros, ntz_micros, trip_minutes
-from taxilake.operators.joins import DEFAULT_BROADCAST_ROWS
 from taxilake.schemas import DROPOFF, PICKUP, ZONE_KEY
 
 DURATION = "trip_duration_mins"
@@ -52,32 +52,16 @@ def _place_names(joined: DataFrame, columns: list[str], pu_col: str, do_col: str
     return joined.select(*projection)
 
 
-def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
-    return F.broadcast(df) if bounded else df
-
-
-def _is_bounded(zones: DataFrame, max_rows: int) -> bool:
-    return zones.limit(max_rows + 1).count() <= max_rows
-
-
 def attach_zone_names(
-    trips: DataFrame,
-    zones: DataFrame,
-    pu_col: str = "pu_location_id",
-    do_col: str = "do_location_id",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    trips: DataFrame, zones: DataFrame, pu_col: str = "pu_location_id", do_col: str = "do_location_id"
 ) -> DataFrame:
     """Left-join every zone row whose id matches each trip end.
 
     A zone with two versions doubles its trips (four times when at both ends); no
     match or a NULL id gives one row with NULL names.
     """
-    zones = zones.select(ZONE_KEY, "borough", "zone")
-    bounded = _is_bounded(zones, max_broadcast_rows)
-    pu = _maybe_broadcast(_role(zones, "pu"), bounded)
-    do = _maybe_broadcast(_role(zones, "do"), bounded)
-    joined = trips.join(pu, F.col(pu_col) == F.col("_pu_key"), "left").join(
-        do, F.col(do_col) == F.col("_do_key"), "left"
+    joined = trips.join(_role(zones, "pu"), F.col(pu_col) == F.col("_pu_key"), "left").join(
+        _role(zones, "do"), F.col(do_col) == F.col("_do_key"), "left"
     )
     return _place_names(joined, trips.columns, pu_col, do_col)
 
@@ -88,15 +72,11 @@ def open_versions(dimension: DataFrame) -> DataFrame:
 
 
 def attach_current_zone_names(
-    trips: DataFrame,
-    dimension: DataFrame,
-    pu_col: str = "PULocationID",
-    do_col: str = "DOLocationID",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    trips: DataFrame, dimension: DataFrame, pu_col: str = "PULocationID", do_col: str = "DOLocationID"
 ) -> DataFrame:
     """Zone names from the open version of each zone only: one row per trip when
     each zone has one open version."""
-    return attach_zone_names(trips, open_versions(dimension), pu_col, do_col, max_broadcast_rows)
+    return attach_zone_names(trips, open_versions(dimension), pu_col, do_col)
 
 
 def validity_ranges(dimension: DataFrame) -> DataFrame:
@@ -118,11 +98,7 @@ def validity_ranges(dimension: DataFrame) -> DataFrame:
 
 
 def attach_zone_names_as_of(
-    trips: DataFrame,
-    dimension: DataFrame,
-    pu_col: str = "PULocationID",
-    do_col: str = "DOLocationID",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    trips: DataFrame, dimension: DataFrame, pu_col: str = "PULocationID", do_col: str = "DOLocationID"
 ) -> DataFrame:
     """Zone names from the version valid at each trip's pickup.
 
@@ -131,9 +107,7 @@ def attach_zone_names_as_of(
     pickup or id, or no valid version, gives NULL names.
     """
     ranges = validity_ranges(dimension)
-    bounded = _is_bounded(ranges, max_broadcast_rows)
-    pu = _maybe_broadcast(_role(ranges, "pu", ["_from", "_to"]), bounded)
-    do = _maybe_broadcast(_role(ranges, "do", ["_from", "_to"]), bounded)
+    pu, do = _role(ranges, "pu", ["_from", "_to"]), _role(ranges, "do", ["_from", "_to"])
     at = F.col("_pickup_us")
     joined = (
         trips.withColumn("_pickup_us", ntz_micros(PICKUP))
@@ -151,8 +125,7 @@ def attach_zone_names_as_of(
     return _place_names(joined, trips.columns, pu_col, do_col)
 
 
-def enrich_trips(cleansed: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_trips(cleansed: DataFrame, zones: DataFrame) -> DataFrame:
     """Silver enrichment as the pipeline runs it: names from every zone row given,
     then trip minutes after the drop-off time."""
-    named = attach_zone_names(cleansed, zones, "pu_location_id", "do_location_id", max_broadcast_rows)
-    return add_trip_duration(named)
+    return add_trip_duration(attach_zone_names(cleansed, zones))

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.operators.joins import broadcast_if_bounded
-from taxilake.session import shared_folder
+from taxilake.session import run_folder
+
+# An extra vertex through which rank gets anywhere; no real vertex may have this id.
+ANYWHERE = -(2**62)
+
+
+class NotConverged(RuntimeError):
+    """The ranks still changed after the last step allowed."""
 
 
 def zone_trip_edges(trips: DataFrame) -> DataFrame:
@@ -19,83 +25,52 @@ def zone_trip_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-# Matrix entries per shuffle partition; the zone graph has at most the square of the
-# zone count, so it usually fits in one partition.
-ENTRIES_PER_PARTITION = 2_000_000
+def rank_moves(edges: DataFrame, vertices: DataFrame, n: int, damping: float) -> DataFrame:
+    """``id``, ``dst`` and the ``share`` of its rank that vertex ``id`` passes on to ``dst``.
+
+    A vertex passes ``damping`` of its rank along its out-edges and the rest, or all of
+    it without out-edges, to ``ANYWHERE``, which deals it out evenly. ``ANYWHERE`` keeps
+    a part for itself, or rank could swing back and forth for ever.
+    """
+    weight = edges.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("total"))
+    along = edges.withColumnRenamed("src", "id").join(weight, "id").select("id", "dst", (damping * F.col("w") / F.col("total")).alias("share"))
+    away = vertices.join(weight, "id", "left").select(
+        "id", F.lit(ANYWHERE).alias("dst"), F.when(F.col("total").isNull(), 1.0).otherwise(1.0 - damping).alias("share")
+    )
+    back = vertices.select(F.lit(ANYWHERE).alias("id"), F.col("id").alias("dst"), F.lit(damping / n).alias("share"))
+    kept = vertices.sparkSession.range(1).select(F.lit(ANYWHERE).alias("id"), F.lit(ANYWHERE).alias("dst"), F.lit(1.0 - damping).alias("share"))
+    return along.unionByName(away).unionByName(back).unionByName(kept)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-             max_iter: int = 400, squarings: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_steps: int = 400,
+             steps_per_job: int = 6) -> DataFrame:
     """Weighted PageRank; returns ``(id, rank)``.
 
     The ranks solve ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)``, where
-    ``D`` is the rank held by vertices without out-edges. Teleport and dangling mass
-    are both spread evenly, so ``r`` is proportional to the solution of
-    ``x = c + A^T x`` with ``c = 1/N`` and ``A = d * w(u,v)/W(u)``; it is normalised at
-    the end.
-
-    Unrolling ``k`` steps gives ``x(t+k) = b_k + (A^k)^T x(t)``, with
-    ``b_2k = b_k + (A_k)^T b_k`` and ``A_2k = A_k A_k``. ``squarings`` matrix
-    products (joins on the middle vertex, grouped on the end points) build a
-    ``2^squarings``-step operator, so far fewer iterations are needed. Every step is a
-    union of rows and one grouping; each result is checkpointed to the shared folder,
-    cutting the lineage. The operator has at most N^2 entries, N the number of zones.
+    ``D`` is the rank held by vertices without out-edges. The edges are written once and
+    stay sparse; each job takes several steps (a join and a grouping each) and then
+    measures the change. Raises ``NotConverged`` rather than return unsettled ranks.
     """
     spark = edges.sparkSession
-    shared_folder(spark)
-    edges = edges.where(F.col("w") > 0)
-    vertices = (
-        edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    ).checkpoint()
+    folder = run_folder(spark, "rank-graph")
+    edges.where(F.col("w") > 0).write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+    vertices = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("rank", F.lit(None).cast("double"))
-    conf = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(conf)
-    spark.conf.set(conf, str(max(1, min(int(configured), (n * n) // ENTRIES_PER_PARTITION + 1))))
-    try:
-        values = _solve(edges, vertices, n, damping, tol, max_iter, squarings)
-    finally:
-        spark.conf.set(conf, configured)
-    total = values.agg(F.sum("x")).first()[0]
-    return values.select("id", (F.col("x") / F.lit(total)).alias("rank"))
-
-
-def _apply(vector: DataFrame, matrix: DataFrame, offset: DataFrame) -> DataFrame:
-    """``offset + matrix^T vector``, as a union of rows grouped per vertex."""
-    sent = vector.withColumnRenamed("id", "src").join(matrix, "src").select(
-        F.col("dst").alias("id"), (F.col("x") * F.col("a")).alias("x")
-    )
-    return offset.unionByName(sent).groupBy("id").agg(F.sum("x").alias("x"))
-
-
-def _solve(edges: DataFrame, vertices: DataFrame, n: int, damping: float, tol: float,
-           max_iter: int, squarings: int) -> DataFrame:
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    matrix = edges.join(out_weight, "src").select(
-        "src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("a")
-    ).checkpoint()
-    offset = vertices.select("id", F.lit(1.0 / n).alias("x")).checkpoint()
-    steps = 1
-    for _ in range(squarings):
-        bounded = broadcast_if_bounded(matrix)
-        offset = _apply(offset, bounded, offset).checkpoint()
-        left = matrix.select("src", F.col("dst").alias("_mid"), F.col("a").alias("_a1"))
-        right = matrix.select(F.col("src").alias("_mid"), "dst", F.col("a").alias("_a2"))
-        matrix = (
-            left.join(right, "_mid").groupBy("src", "dst").agg(F.sum(F.col("_a1") * F.col("_a2")).alias("a"))
-        ).checkpoint()
-        steps *= 2
-    operator = broadcast_if_bounded(matrix)
-    values = offset
-    for _ in range(0, max_iter, steps):
-        previous = values
-        values = _apply(values, operator, offset).checkpoint()
-        change = (
-            values.join(previous.select("id", F.col("x").alias("_old")), "id")
-            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("delta"))
-            .first()["delta"]
-        )
-        if change is not None and change < tol:
+    rank_moves(edges, vertices, n, damping).write.parquet(f"{folder}/moves")
+    moves = spark.read.parquet(f"{folder}/moves")
+    ranks = vertices.withColumn("x", F.lit(1.0 / n))
+    for _ in range(0, max_steps, steps_per_job):
+        before = ranks.withColumnRenamed("x", "old")
+        for _ in range(steps_per_job):
+            ranks = ranks.join(moves, "id").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("x") * F.col("share")).alias("x"))
+        ranks = ranks.checkpoint()
+        if ranks.join(before, "id").agg(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0] < tol:
             break
-    return values
+    else:
+        raise NotConverged(f"ranks still change by more than {tol} after {max_steps} steps")
+    ranks = ranks.where(F.col("id") != ANYWHERE)
+    total = ranks.agg(F.sum("x")).first()[0]
+    return ranks.select("id", (F.col("x") / total).alias("rank"))

@@ -3,12 +3,11 @@ checks, dimension integrity and the zone change log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilake.functions.time import instant_micros, year_month
-from taxilake.operators.joins import broadcast_if_bounded
 from taxilake.schemas import DROPOFF, EXPECTED_TRIP_TYPES, PICKUP, SOURCE_FILE, ZONE_KEY
 
 _MAX_MICROS = 2**63 - 1
@@ -46,8 +45,7 @@ def trip_quality_profile(trips: DataFrame, known_zone_ids: DataFrame) -> DataFra
         F.sum("_cross").alias("_cross"),
     )
     ids = known_zone_ids.select(F.col(ZONE_KEY).alias("_zone")).where(F.col("_zone").isNotNull()).distinct()
-    ids = broadcast_if_bounded(ids.withColumn("_known", F.lit(True)))
-    marked = per_zone.join(ids, "_zone", "left")
+    marked = per_zone.join(ids.withColumn("_known", F.lit(True)), "_zone", "left")
     unknown = F.when(F.col("_known").isNull(), F.col("_n")).otherwise(F.lit(0))
     return marked.groupBy("year_month").agg(
         F.sum("_n").cast("bigint").alias("trips"),
@@ -126,22 +124,6 @@ def landing_schema_report(listing: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-def parquet_file_report(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Check real landed files: footer readability and expected types per file.
-
-    Reads only each file's footer; a file that cannot be opened is unreadable.
-    """
-    rows = []
-    for path in paths:
-        try:
-            df = spark.read.parquet(path)
-            rows.append((path, True, schema_matches(df.schema), df.count()))
-        except Exception:  # unreadable footers raise various Spark errors
-            rows.append((path, False, None, None))
-    schema = "path string, readable boolean, schema_ok boolean, rows bigint"
-    return spark.createDataFrame(rows, schema)
-
-
 class SchemaDrift(ValueError):
     """A file about to be loaded lacks an expected column or has another type."""
 

@@ -15,7 +15,6 @@ from taxilake.codes import PAYMENT_LABELS_MONTHLY, UNKNOWN, VENDOR_LABELS
 from taxilake.functions.decode import decode_code
 from taxilake.functions.exact import exact_sum
 from taxilake.functions.time import hour_start, ntz, pickup_date, to_date_value, year_month
-from taxilake.operators.joins import broadcast_if_bounded
 from taxilake.schemas import PICKUP
 
 # ---------------------------------------------------------------- load checks
@@ -155,7 +154,7 @@ def airport_zone_ids(zones: DataFrame, service_zone: str = "Airports") -> DataFr
 def airport_pickup_summary(trips: DataFrame, airport_ids: DataFrame) -> DataFrame:
     """Daily trips, airport fees, mean fare and mean distance of airport pickups."""
     picked = trips.where(F.col(PICKUP).isNotNull()).join(
-        broadcast_if_bounded(airport_ids), "PULocationID", "left_semi"
+        airport_ids, "PULocationID", "left_semi"
     )
     return picked.groupBy(pickup_date(PICKUP).alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"),

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators import quality, reports
+from taxilake.operators.cleanse import cleanse_backfill
+from taxilake.operators.summary import daily_summary, daily_summary_rounded
 from taxilake.plans import defaults as d
 from taxilake.plans import layers as L
 from taxilake.plans.zones import land_zone_lookup
@@ -131,8 +133,6 @@ def ingest_new_files_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_upsert_changed_days_query(spark: SparkSession, folder: str) -> DataFrame:
-    from taxilake.operators.summary import daily_summary
-
     p = _loaded_state(spark, folder, "gold-upsert")
     p.lake.overwrite(daily_summary(p.read(L.BRONZE)), *L.GOLD, month_of="pickup_date")
     listing = read_named_table(spark, folder, "landing_listing")
@@ -190,7 +190,8 @@ def purge_from_date_query(spark: SparkSession, folder: str) -> DataFrame:
 def purge_and_reload_query(spark: SparkSession, folder: str) -> DataFrame:
     p = _backfill(spark, folder, "purge-reload", with_export=True)
     L.purge_from_date(p, d.PURGE_DATE)
-    L.rebuild_months_from(p, d.PURGE_DATE, d.SECOND_LOAD_TIME, read_landed_trips(spark, folder))
+    L.rebuild_months_from(p, d.PURGE_DATE, d.SECOND_LOAD_TIME, read_landed_trips(spark, folder),
+                          cleanse_backfill, daily_summary_rounded)
     return p.read(L.BRONZE)
 
 

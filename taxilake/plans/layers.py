@@ -240,31 +240,34 @@ def purge_from_date(p: Pipeline, day) -> None:
         p.lake.purge_from(*GOLD, day, ts_col="pickup_date")
 
 
-def rebuild_months_from(p: Pipeline, day, reload_time: dt.datetime | None, landed_rows: DataFrame) -> None:
+def rebuild_months_from(p: Pipeline, day, reload_time: dt.datetime | None, landed_rows: DataFrame,
+                        cleansing=cleanse.cleanse_trips, summarise=summary.daily_summary) -> None:
     """After a purge from ``day``: reload landed rows with a pickup on or after it,
     then rebuild cleansed, enriched, gold and the export for those months, each trip
-    in the month of its pickup."""
+    in the month of its pickup. ``cleansing`` and ``summarise`` are the steps that
+    filled the layers before, so that they end as they were."""
     reload = cleanse.stamp_processed_time(cleanse.filter_pickup_from(landed_rows, day), reload_time)
     p.lake.append(reload, *BRONZE)
     months = sorted(r[0] for r in reload.select(year_month(PICKUP)).distinct().collect() if r[0] is not None)
     for m in months:
-        replace_month(p, dt.date.fromisoformat(m + "-01"), bronze_rows=None)
+        replace_month(p, dt.date.fromisoformat(m + "-01"), None, cleansing, summarise)
 
 
-def replace_month(p: Pipeline, month, bronze_rows: DataFrame | None, labels=MONTHLY) -> None:
+def replace_month(p: Pipeline, month, bronze_rows: DataFrame | None,
+                  cleansing=cleanse.cleanse_trips, summarise=summary.daily_summary) -> None:
     """Make every layer hold month ``month`` exactly once, months assigned by pickup
     alone. With ``bronze_rows`` the month is replaced in bronze first; the later
-    layers are rebuilt from bronze's month."""
+    layers are rebuilt from bronze's month, with the open version of each zone."""
     first = month_start(month)
     key = first.strftime("%Y-%m")
     if bronze_rows is not None:
         p.lake.replace_month(bronze_rows, *BRONZE, first)
     month_bronze = cleanse.filter_pickup_month(p.read(BRONZE, first, first), first)
-    p.lake.replace_month(cleanse.cleanse_trips(month_bronze, labels), *CLEANSED, first)
+    p.lake.replace_month(cleansing(month_bronze), *CLEANSED, first)
     month_cleansed = cleanse.filter_pickup_month(p.read(CLEANSED, first, first), first)
-    p.lake.replace_month(enrich.enrich_trips(month_cleansed, p.read(DIMENSION)), *ENRICHED, first)
+    p.lake.replace_month(enrich.enrich_trips(month_cleansed, enrich.open_versions(p.read(DIMENSION))), *ENRICHED, first)
     month_enriched = cleanse.filter_pickup_month(p.read(ENRICHED, first, first), first)
-    p.lake.replace_month(summary.daily_summary(month_enriched), *GOLD, first, month_of="pickup_date")
+    p.lake.replace_month(summarise(month_enriched), *GOLD, first, month_of="pickup_date")
     if is_inside(p.spark, table_location(p.spark, p.export_table), p.export_path):
         exporting.replace_export_months(p.spark, cleanse.filter_pickup_month(p.read(ENRICHED, first, first), first), p.export_table, [key])
     else:

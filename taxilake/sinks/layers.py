@@ -136,6 +136,7 @@ class Lakehouse:
             staged.write.insertInto(self.name(layer, table), overwrite=True)
         finally:
             self.spark.conf.set(conf, before)
+        remove_staged(self.spark, folder)
 
     def replace_table(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace a small unpartitioned table (the zone dimension) in one write.
@@ -195,6 +196,7 @@ class Lakehouse:
             folder = f"{staging or self.root + '/_staging'}/{layer}-{table}-{month}-{uuid.uuid4().hex[:8]}"
             kept.write.mode("overwrite").parquet(folder)
             self._overwrite_partition(self.spark.read.parquet(folder), layer, table, month)
+            remove_staged(self.spark, folder)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -231,6 +233,12 @@ def has_entries(spark: SparkSession, pattern: str) -> bool:
     return bool(store.globStatus(found))
 
 
+def remove_staged(spark: SparkSession, folder: str) -> None:
+    """Delete a staged copy that the caller wrote under a fresh name and has used up."""
+    found, store = _hadoop_path(spark, folder)
+    store.delete(found, True)
+
+
 def _bound(ts_col: str, day: dt.date, df: DataFrame):
     """A literal of ``day`` typed like ``ts_col``: a date for dates, a wall-clock
     timestamp otherwise."""

@@ -12,7 +12,7 @@ from string import Template
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.schemas import SOURCE_FILE
+from taxilake.schemas import LANDED_TRIP_SCHEMA, SOURCE_FILE
 from taxilake.sources.tables import read_named_table
 
 TRIP_TABLE = "trip_records"
@@ -24,6 +24,21 @@ def read_landed_trips(spark: SparkSession, folder: str) -> DataFrame:
     return read_named_table(spark, folder, TRIP_TABLE)
 
 
+def read_trip_files(spark: SparkSession, root: str, pattern: str = "landing/trips/*/*.parquet") -> DataFrame:
+    """The rows of monthly trip files under ``root``, with each file's path below it as
+    ``source_file``, in the column order of the trip table.
+
+    Spark reads the footers of all files in parallel and fails if a column has
+    different types in two of them. Columns that the trip table lacks are left out; one
+    that no file has is missing here too, which the loading jobs report before they write.
+    """
+    rows = spark.read.option("mergeSchema", "true").parquet(f"{root.rstrip('/')}/{pattern}")
+    depth = pattern.count("/")
+    name = F.regexp_extract("_metadata.file_path", rf"(?:[^/]+/){{{depth}}}[^/]+$", 0)
+    columns = [f.name for f in LANDED_TRIP_SCHEMA if f.name in rows.columns and f.name != SOURCE_FILE]
+    return rows.select(*columns, name.alias(SOURCE_FILE))
+
+
 def _folder_prefix(folder: str) -> str:
     return folder.rstrip("/") + "/"
 

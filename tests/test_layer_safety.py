@@ -6,13 +6,16 @@ import datetime as dt
 import pytest
 
 from taxilake.operators import reports
+from taxilake.operators.cleanse import cleanse_backfill
 from taxilake.operators.sample import stratified_sample
+from taxilake.operators.summary import daily_summary_rounded
 from taxilake.plans import layers as L
 from taxilake.schemas import LANDED_TRIP_SCHEMA
 from taxilake.session import run_folder
 from taxilake.sinks.layers import Lakehouse
+from taxilake.sources.trips import read_trip_files
 from taxilake.streaming.jobs import read_upserted, upsert_by_key
-from tests.test_edge_cases import T0, T1, _plan, trip, ts
+from tests.test_edge_cases import T0, T1, _plan, seeded, trip, ts
 
 
 def trips_of(spark, month: int, n: int):
@@ -62,6 +65,49 @@ def test_files_loaded_by_another_job_are_not_ingested_again(spark):
     assert p.read(L.BRONZE).count() == 3
 
 
+def test_monthly_files_load_from_a_folder(spark):
+    root = run_folder(spark, "test-landing")
+    for month in (6, 7):
+        trips_of(spark, month, 3).drop("source_file").coalesce(1).write.parquet(f"{root}/landing/trips/2025-{month:02d}")
+    landed = read_trip_files(spark, root)
+    assert landed.columns == LANDED_TRIP_SCHEMA.names
+    lake = Lakehouse(spark, run_folder(spark, "test-from-folder"))
+    p = L.Pipeline(lake, lake.root + "/export")
+    assert L.ingest_month_range(p, landed, 2025, [6], T0).count() == 3
+    listing = landed.selectExpr("source_file AS path", "10L AS length").distinct()
+    assert listing.count() == 2
+    added, _ = L.ingest_new_files(p, landed, listing, T1)
+    assert {r.source_file[:22] for r in added.collect()} == {"landing/trips/2025-07/"}
+    assert p.read(L.BRONZE).count() == 6
+
+
+def test_reload_after_a_mid_month_purge_restores_every_layer(spark):
+    lake = Lakehouse(spark, run_folder(spark, "test-reload"))
+    p = L.Pipeline(lake, lake.root + "/export")
+    rows = [
+        trip(ts(f"2025-{m:02d}-{d:02d} 08:00:00"), ts(f"2025-{m:02d}-{d:02d} 08:30:00"), VendorID=1, RatecodeID=5, PULocationID=d,
+             DOLocationID=1, passenger_count=1, trip_distance=x, fare_amount=9.0, total_amount=9.5)
+        for m in (9, 10) for d in (3, 14, 15, 20) for x in (1.857, 2.25)
+    ]
+    rows.append(trip(ts("2025-10-31 23:50:00"), ts("2025-11-01 00:10:00"), VendorID=1, RatecodeID=5))
+    landed = spark.createDataFrame(rows, LANDED_TRIP_SCHEMA)
+    L.backfill_bronze(p, landed, T0)
+    L.seed_dimension_from(p, seeded(spark))
+    L.backfill_cleansed(p)
+    L.backfill_enriched(p)
+    L.backfill_gold(p)
+    L.export_full(p)
+
+    def state():
+        tables = [*(p.read(layer) for layer in (L.BRONZE, L.CLEANSED, L.ENRICHED, L.GOLD)), p.export()]
+        return [sorted(map(str, t.drop("processed_timestamp").collect())) for t in tables]
+
+    before = state()
+    L.purge_from_date(p, dt.date(2025, 10, 15))
+    L.rebuild_months_from(p, dt.date(2025, 10, 15), T1, landed, cleanse_backfill, daily_summary_rounded)
+    assert state() == before
+
+
 def test_upsert_replaces_rows_with_null_keys(spark):
     path = run_folder(spark, "test-upsert")
     upsert = upsert_by_key(path, ["zone", "at"], "at")
