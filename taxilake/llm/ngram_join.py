@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,15 @@ COUNTER_BITS = 20
 COUNTER_BLOCKS = 64
 
 
-def shingles(body: bytes, size: int = SHINGLE) -> np.ndarray:
-    """The sorted set of hashed shingles; a text with fewer words is one shingle."""
+def all_shingles(body: bytes, size: int = SHINGLE) -> np.ndarray:
+    """The hash of every shingle in order, repeats included; a text with fewer words is one shingle."""
     words = body.lower().split()
-    return np.unique(window_hashes(word_hashes(words), min(size, len(words)))) if words else np.empty(0, np.uint64)
+    return window_hashes(word_hashes(words), min(size, len(words))) if words else np.empty(0, np.uint64)
+
+
+def shingles(body: bytes, size: int = SHINGLE) -> np.ndarray:
+    """The sorted set of hashed shingles."""
+    return np.unique(all_shingles(body, size))
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
@@ -50,7 +56,7 @@ def slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(docs: DataFrame, size: int = SHINGLE) -> np.ndarray:
-    """How many documents hold the shingles of each counter: a fixed-size array over all documents."""
+    """How often the shingles of each counter occur: a fixed-size array over all documents."""
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -58,7 +64,7 @@ def shingle_counts(docs: DataFrame, size: int = SHINGLE) -> np.ndarray:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for part in parts:
             for body in part.column("body"):
-                if len(own := slots(shingles(body.as_py(), size))):
+                if len(own := slots(all_shingles(body.as_py(), size))):
                     np.add.at(total, own, 1)
         yield counter_rows(total, TaskContext.get().partitionId())
 
@@ -205,23 +211,37 @@ def crossing_pairs(percent: int, block: int = 128):
     return stream
 
 
+def compressed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in compressed form, as they are shuffled more than once."""
+    pack = zstandard.ZstdCompressor().compress
+    for part in parts:
+        bodies = pa.array([pack(body.as_py()) for body in part.column("body")], pa.binary())
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), bodies], names=["doc_id", "body"])
+
+
 def linked(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets are similar enough, by the whole sets."""
+    """Those of ``pairs`` (a, b) whose shingle sets are similar enough, by the whole sets.
+
+    ``pairs`` is read twice, so it should be a saved table.
+    """
 
     def check(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for part in parts:
             keep = []
             last, mine = None, None
             for a, x, y in rows_of([part], "a", "x", "y"):
                 if a != last:
-                    last, mine = a, shingles(x, size)
-                other = shingles(y, size)
+                    last, mine = a, shingles(unpack(x), size)
+                other = shingles(unpack(y), size)
                 common = len(np.intersect1d(mine, other, assume_unique=True))
                 keep.append(100 * common >= percent * (len(mine) + len(other) - common))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name, text: sets.select(F.col("node").alias(name), F.col("body").alias(text))
-    both = pairs.join(side("b", "y"), "b").join(side("a", "x"), "a")
+    # Texts that no pair names are left out before the second join deals them out.
+    first = side("a", "x").join(pairs.select("a").distinct(), "a", "left_semi")
+    both = pairs.join(side("b", "y"), "b").join(first, "a")
     return both.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
@@ -244,7 +264,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
 
     # One text per set that shares a list.
     chosen = known.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = saved(bodies.join(chosen, "doc_id").dropDuplicates(["node"]), "shared-texts")
+    packed = bodies.mapInArrow(compressed, "doc_id long, body binary")
+    sets = saved(packed.join(chosen, "doc_id").dropDuplicates(["doc_id", "node"]), "shared-texts")
 
     # The text that copies stem from shares more lists than they do: it leads each list it is in.
     rank = lists.groupBy("node").agg(F.count("*").alias("shared"))
@@ -266,7 +287,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .groupBy("a")
         .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
-    edges = saved(linked(best, sets, size, percent), "first-links")
+    edges = saved(linked(saved(best, "first-pairs"), sets, size, percent), "first-links")
     groups = components(edges, "first-groups")
 
     labelled = lists.select("shingle", "n", "node", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
