@@ -9,6 +9,8 @@ encodes only new ones. The ids equal those of encoding the whole text at once.
 from __future__ import annotations
 
 import re
+import string
+import struct
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -34,6 +36,10 @@ class WordEncoder(dict):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.bytes = printable_bytes()
+        self.blank = chr(self.bytes[0x20])
+        # Most normalizers leave plain letters alone, so those words can skip them.
+        letters = string.ascii_letters
+        self.keeps_ascii = self.normalizer is None or self.normalizer.normalize_str(letters) == letters
         self.keeps_space = len(self.tokenizer.encode(" ", add_special_tokens=False).ids) > 0
 
     def encode(self, text: str) -> bytes:
@@ -49,8 +55,11 @@ class WordEncoder(dict):
             ids = self["\n"] + self[word[1:]]
         elif (unit := self._unit(word)) is not None:
             # One unit of the model, which needs no further splitting.
-            shown = unit.encode().decode("latin-1").translate(self.bytes)
-            ids = pack_ids(token.id for token in self.model.tokenize(shown))
+            if unit.isascii():
+                shown = unit.replace(" ", self.blank)
+            else:
+                shown = unit.encode().decode("latin-1").translate(self.bytes)
+            ids = pack_ids([token.id for token in self.model.tokenize(shown)])
         else:
             ids = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
@@ -61,16 +70,16 @@ class WordEncoder(dict):
         letters = word.removeprefix(" ")
         if not letters.isalpha() or max(letters) > LATIN_END:
             return None
-        if self.normalizer is not None:
-            letters = self.normalizer.normalize_str(letters)
-        if not letters.isalpha():
-            return None
+        if not (self.keeps_ascii and letters.isascii()):
+            letters = self.normalizer.normalize_str(letters) if self.normalizer else letters
+            if not letters.isalpha():
+                return None
         return " " + letters if self.keeps_space and word[0] == " " else letters
 
 
-def pack_ids(ids) -> bytes:
+def pack_ids(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
