@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilake.functions.time import instant_micros, year_month
+from taxilake.codes import UNKNOWN, VENDOR_LABELS
+from taxilake.functions.decode import decode_code
+from taxilake.functions.time import instant_micros, ntz_micros, year_month
 from taxilake.schemas import DROPOFF, EXPECTED_TRIP_TYPES, PICKUP, SOURCE_FILE, ZONE_KEY
 
 _MAX_MICROS = 2**63 - 1
@@ -214,3 +216,50 @@ def zone_change_log(snapshots: DataFrame) -> DataFrame:
         .when(F.col("_value") != F.col("_before"), F.lit("changed"))
     )
     return both.select("snapshot_date", "location_id", change.alias("change")).where(F.col("change").isNotNull())
+
+
+CHARGES = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee",
+]
+
+
+def vendor_data_quality(trips: DataFrame, most_miles: float = 1000.0) -> DataFrame:
+    """Per vendor label and pickup month, the shares of trips with a negative duration, an
+    absurd distance, charges that do not add up to the total, or any of these.
+
+    A check that needs a missing value counts as passed.
+    """
+    charged = sum((F.col(c) for c in CHARGES[1:]), F.col(CHARGES[0]))
+    checks = {
+        "negative_duration": F.col(DROPOFF) < F.col(PICKUP),
+        "absurd_distance": (F.col("trip_distance") < 0) | (F.col("trip_distance") > most_miles),
+        "charge_mismatch": F.abs(F.col("total_amount") - charged) >= 0.005,
+    }
+    flags = trips.select(
+        decode_code("VendorID", VENDOR_LABELS, UNKNOWN).alias("vendor"),
+        year_month(PICKUP).alias("year_month"),
+        *(_flag(check).alias(name) for name, check in checks.items()),
+    ).withColumn("bad", F.greatest(*checks))
+    return flags.groupBy("vendor", "year_month").agg(
+        F.count(F.lit(1)).alias("trips"), *(F.avg(name).alias(f"{name}_share") for name in [*checks, "bad"])
+    )
+
+
+def trip_speed_outliers(trips: DataFrame, most_mph: float = 100.0) -> DataFrame:
+    """Trips with an impossible speed, with the number of trips and of outliers in their file.
+
+    A trip without duration is one if it covers any distance. Files are counted in a pass of
+    their own that reads only what the check needs; just the outliers meet those counts.
+    """
+    micros = ntz_micros(DROPOFF) - ntz_micros(PICKUP)
+    speed = F.when(micros > 0, F.col("trip_distance") / (micros / 3_600_000_000))
+    impossible = F.when(micros > 0, (speed < 0) | (speed > most_mph)).otherwise(F.col("trip_distance") != 0)
+    impossible = impossible & micros.isNotNull()
+    per_file = trips.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("file_trips"), F.count_if(impossible).alias("file_outliers")
+    )
+    outliers = trips.where(impossible).select(
+        SOURCE_FILE, "VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", speed.alias("speed_mph")
+    )
+    return outliers.join(per_file, SOURCE_FILE)

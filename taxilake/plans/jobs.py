@@ -16,11 +16,11 @@ from taxilake.plans.zones import land_zone_lookup
 from taxilake.schemas import PROCESSED, SOURCE_FILE
 from taxilake.session import run_folder
 from taxilake.sinks import export as exporting
-from taxilake.sinks.files import append_parquet
+from taxilake.sinks.files import append_csv, append_parquet, read_csv_folder
 from taxilake.sinks.layers import Lakehouse
 from taxilake.sources.tables import read_named_table
 from taxilake.sources.trips import read_landed_trips
-from taxilake.sources.zones import read_snapshots, read_zone_history
+from taxilake.sources.zones import NULL_MARKER, read_snapshots, read_zone_history
 
 
 def new_pipeline(spark: SparkSession, name: str) -> tuple[L.Pipeline, str]:
@@ -114,6 +114,16 @@ def trip_parquet_append_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def trip_csv_append_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Append all earlier months' files, then the processing month's, and read the folder back."""
+    target = f"{run_folder(spark, 'csv-append')}/trips"
+    rows = read_landed_trips(spark, folder)
+    last = F.col(SOURCE_FILE).startswith(f"landing/trips/{d.PROCESSING_MONTH:%Y-%m}/")
+    append_csv(rows.where(~last), target, null_value=NULL_MARKER)
+    append_csv(rows.where(last), target, null_value=NULL_MARKER)
+    return read_csv_folder(spark, target, rows.schema, NULL_MARKER)
+
+
 def _loaded_state(spark: SparkSession, folder: str, name: str) -> L.Pipeline:
     """Bronze as the list of loads says it was filled: each load of a file holds that
     file's rows, stamped with that load's time."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taxilake.codes import BACKFILL, MONTHLY
 from taxilake.functions.decode import decode_trip_codes
 from taxilake.functions.exact import exact_sum
-from taxilake.operators import approx, cleanse, enrich, graph, quality, reports, sample, summary
+from taxilake.operators import approx, cleanse, enrich, graph, quality, reports, sample, summary, trip_patterns
 from taxilake.operators.dimension import seed_versions
 from taxilake.plans import defaults as d
 from taxilake.sources.trips import read_landed_trips
@@ -148,6 +148,19 @@ def zone_revenue_rank_by_borough_query(spark: SparkSession, folder: str) -> Data
     return reports.zone_revenue_rank_by_borough(_trips(spark, folder), zones)
 
 
+def tip_rate_by_hour_query(spark: SparkSession, folder: str) -> DataFrame:
+    zones = snapshot_as_dimension_input(zone_snapshot(read_snapshots(spark, folder), d.BACKFILL_SNAPSHOT))
+    return trip_patterns.tip_rate_by_hour(_trips(spark, folder), zones)
+
+
+def zone_pair_fare_per_mile_query(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_patterns.zone_pair_fare_per_mile(_trips(spark, folder))
+
+
+def peak_trips_under_way_query(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_patterns.peak_trips_under_way(_trips(spark, folder))
+
+
 # ---------------------------------------------------------------- enriched reports
 
 
@@ -187,6 +200,14 @@ def late_arrival_report_query(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrival_report(_trips(spark, folder))
 
 
+def vendor_data_quality_query(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.vendor_data_quality(_trips(spark, folder))
+
+
+def trip_speed_outliers_query(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.trip_speed_outliers(_trips(spark, folder))
+
+
 # ---------------------------------------------------------------- approximate and sampled
 
 
