@@ -12,6 +12,7 @@ from taxilake.operators.cleanse import cleanse_backfill
 from taxilake.operators.summary import daily_summary, daily_summary_rounded
 from taxilake.plans import defaults as d
 from taxilake.plans import layers as L
+from taxilake.plans import monthly
 from taxilake.plans.zones import land_zone_lookup
 from taxilake.schemas import PROCESSED, SOURCE_FILE
 from taxilake.session import run_folder
@@ -20,7 +21,13 @@ from taxilake.sinks.files import append_csv, append_parquet, read_csv_folder
 from taxilake.sinks.layers import Lakehouse
 from taxilake.sources.tables import read_named_table
 from taxilake.sources.trips import read_landed_trips
-from taxilake.sources.zones import NULL_MARKER, read_snapshots, read_zone_history
+from taxilake.sources.zones import (
+    NULL_MARKER,
+    read_snapshots,
+    read_zone_history,
+    snapshot_as_dimension_input,
+    zone_snapshot,
+)
 
 
 def new_pipeline(spark: SparkSession, name: str) -> tuple[L.Pipeline, str]:
@@ -188,6 +195,23 @@ def monthly_increment_query(spark: SparkSession, folder: str) -> DataFrame:
     return _month_run(spark, folder, "monthly-increment").gold
 
 
+def resume_failed_month_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per layer before and after a run that failed past the enriched layer is resumed."""
+    p, _ = new_pipeline(spark, "resume-month")
+    L.backfill_bronze(p, read_landed_trips(spark, folder), d.LOAD_TIME)
+    zones = snapshot_as_dimension_input(zone_snapshot(read_snapshots(spark, folder), d.BACKFILL_SNAPSHOT))
+    zones = monthly.one_row_per_zone(zones)
+    monthly.MonthlyRun(p, d.PICKUP_MONTH, zones).finish()
+    run = monthly.MonthlyRun(p, d.PROCESSING_MONTH, zones)
+    run.cleanse()
+    run.enrich()
+    before = monthly.trips_per_layer(p)
+    run.finish()
+    after = monthly.trips_per_layer(p)
+    rows = [(layer, before[layer], after[layer]) for layer in before]
+    return spark.createDataFrame(rows, "layer string, trips_before long, trips_after long")
+
+
 # ---------------------------------------------------------------- maintenance
 
 

@@ -138,10 +138,10 @@ def run_month(p: Pipeline, landed_rows: DataFrame, month, zone_csv: str | None,
     p.lake.append(enriched, *ENRICHED)
     gold = summary.daily_summary(enriched)
     p.lake.append(gold, *GOLD, month_of="pickup_date")
-    return MonthResult(new_bronze, cleansed, enriched, gold, _append_export(p, enriched))
+    return MonthResult(new_bronze, cleansed, enriched, gold, append_export(p, enriched))
 
 
-def _append_export(p: Pipeline, rows: DataFrame) -> DataFrame:
+def append_export(p: Pipeline, rows: DataFrame) -> DataFrame:
     """Append to the export; the first append also registers the table. Returns the
     appended records as the export shows them."""
     exporting.write_export(rows, p.export_path, mode="append")
@@ -271,7 +271,7 @@ def replace_month(p: Pipeline, month, bronze_rows: DataFrame | None,
     if is_inside(p.spark, table_location(p.spark, p.export_table), p.export_path):
         exporting.replace_export_months(p.spark, cleanse.filter_pickup_month(p.read(ENRICHED, first, first), first), p.export_table, [key])
     else:
-        _append_export(p, cleanse.filter_pickup_month(p.read(ENRICHED, first, first), first))
+        append_export(p, cleanse.filter_pickup_month(p.read(ENRICHED, first, first), first))
 
 
 def rerun_month(p: Pipeline, landed_rows: DataFrame, month, load_time: dt.datetime | None) -> DataFrame:
