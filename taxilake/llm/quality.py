@@ -56,9 +56,12 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` plus one column ``q`` (a struct) with all measures of the text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     ratio = lambda part, whole: F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
-    words, lines, grams = F.col("_words"), F.col("_lines"), F.col("_grams")
+    words, lines, grams, caseless = F.col("_words"), F.col("_lines"), F.col("_grams"), F.col("_caseless")
     step = docs.withColumn("_words", F.array_remove(F.split(text, f"[{BLANKS}]+"), ""))
     step = step.withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]")))
+    # Words without a small letter, found in one pass: few words of most texts need a closer look.
+    whole = rf"(?<![^{BLANKS}])[^\p{{Ll}}{BLANKS}]++(?![^{BLANKS}])"
+    step = step.withColumn("_caseless", F.regexp_extract_all(text, F.lit(whole), F.lit(0)))
     # A hash for each window of three words; texts with fewer words have none.
     step = step.withColumn(
         "_grams",
@@ -92,8 +95,8 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_repeat_words": F.size(covered).cast("long"),
         "n_lines": F.size(lines).cast("long"),
         "stop_words": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
-        "letter_words": F.size(F.filter(words, lambda w: w.rlike(r"\p{L}"))),
-        "upper_words": F.size(F.filter(words, lambda w: w.rlike(r"^[^\p{Ll}]*\p{Lu}[^\p{Ll}]*\p{Lu}[^\p{Ll}]*$"))),
+        "letter_words": F.size(words) - F.size(F.filter(caseless, lambda w: ~w.rlike(r"\p{L}"))),
+        "upper_words": F.size(F.filter(caseless, lambda w: w.rlike(r"\p{Lu}[^\p{Ll}]*\p{Lu}"))),
         "bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(f"^[{BLANKS}]*[-*•●]"))),
         "ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(f"(\\.\\.\\.|…)[{BLANKS}]*$"))),
     }
@@ -109,7 +112,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         ratio(count("bullet_lines"), count("n_lines")).alias("bullet_line_ratio"),
         ratio(count("ellipsis_lines"), count("n_lines")).alias("ellipsis_line_ratio"),
     ]
-    return step.withColumn("q", F.struct(*measures)).drop("_words", "_lines", "_grams", "_sorted", "_counts")
+    return step.withColumn("q", F.struct(*measures)).drop("_words", "_lines", "_caseless", "_grams", "_sorted", "_counts")
 
 
 def broken(rules: tuple[Rule, ...], measures: Column) -> Column:
