@@ -40,10 +40,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
     ``2^squarings``-step operator, so far fewer iterations are needed. Every step is a
     union of rows and one grouping; each result is checkpointed to the shared folder,
     cutting the lineage. The operator has at most N^2 entries, N the number of zones.
+    Ranks that have not settled to ``tol`` after ``max_iter`` steps raise an error.
     """
     spark = edges.sparkSession
     shared_folder(spark)
-    edges = edges.where(F.col("w") > 0)
+    edges = edges.where(F.col("w") > 0).checkpoint()  # read several times below
     vertices = (
         edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     ).checkpoint()
@@ -97,5 +98,5 @@ def _solve(edges: DataFrame, vertices: DataFrame, n: int, damping: float, tol: f
             .first()["delta"]
         )
         if change is not None and change < tol:
-            break
-    return values
+            return values
+    raise RuntimeError(f"PageRank has not converged to {tol} after {max_iter} steps; raise max_iter or tol")
