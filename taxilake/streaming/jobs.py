@@ -34,8 +34,8 @@ from taxilake.sinks.layers import Lakehouse
 from taxilake.sources.zones import CSV_OPTIONS, NULL_MARKER
 
 # Event time outside this range is a meter glitch and never moves the watermark.
-EVENT_START = dt.date(2025, 4, 1)
-EVENT_END = dt.date(2026, 1, 1)
+# Jobs on a live stream pass a range of their own; ``None`` as its end leaves it open.
+EVENT_RANGE = (dt.date(2025, 4, 1), dt.date(2026, 1, 1))
 # A row is accepted unless its pickup is this far behind the latest accepted pickup.
 LATENESS = "35 days"
 
@@ -53,10 +53,13 @@ def read_landed_stream(spark: SparkSession, landing: str, files_per_batch: int =
 EVENT = "_event_time"
 
 
-def plausible_event_time(trips: DataFrame) -> DataFrame:
+def plausible_event_time(trips: DataFrame, events=EVENT_RANGE) -> DataFrame:
     """Drop rows whose pickup is NULL or a meter glitch, before any watermark, and add
     the pickup as an instant (its wall-clock time read as UTC) for the watermark."""
-    kept = trips.where((F.col(PICKUP) >= ntz(EVENT_START)) & (F.col(PICKUP) < ntz(EVENT_END)))
+    start, end = events
+    kept = trips.where(F.col(PICKUP) >= ntz(start))
+    if end is not None:
+        kept = kept.where(F.col(PICKUP) < ntz(end))
     return kept.withColumn(EVENT, F.timestamp_micros(ntz_micros(PICKUP)))
 
 
@@ -173,10 +176,10 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(PARTITION_MONTH)
 
 
-def daily_summary_updates(trips: DataFrame) -> DataFrame:
+def daily_summary_updates(trips: DataFrame, events=EVENT_RANGE) -> DataFrame:
     """Streaming daily summary: one-day event-time windows under the lateness
     watermark, so a day's state is dropped once no accepted row can reach it."""
-    kept = plausible_event_time(trips).withWatermark(EVENT, LATENESS)
+    kept = plausible_event_time(trips, events).withWatermark(EVENT, LATENESS)
     grouped = kept.groupBy(F.window(EVENT, "1 day"), F.to_date(PICKUP).alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.avg("passenger_count").alias("avg_passengers_per_trip"),
@@ -190,10 +193,10 @@ def daily_summary_updates(trips: DataFrame) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                         files_per_batch: int = 1, until_done: bool = True) -> StreamingQuery:
+                         files_per_batch: int = 1, until_done: bool = True, events=EVENT_RANGE) -> StreamingQuery:
     """Maintain the daily summary from the trip stream: every batch's changed days
     replace their rows in the folder."""
-    updates = daily_summary_updates(read_landed_stream(spark, landing, files_per_batch))
+    updates = daily_summary_updates(read_landed_stream(spark, landing, files_per_batch), events)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -202,9 +205,9 @@ def stream_daily_summary(spark: SparkSession, landing: str, out_path: str, check
     return _run(writer, until_done)
 
 
-def zone_hourly_updates(trips: DataFrame) -> DataFrame:
+def zone_hourly_updates(trips: DataFrame, events=EVENT_RANGE) -> DataFrame:
     """Trips and revenue per pickup zone in one-hour event-time windows."""
-    kept = plausible_event_time(trips).withWatermark(EVENT, LATENESS)
+    kept = plausible_event_time(trips, events).withWatermark(EVENT, LATENESS)
     grouped = kept.groupBy(
         "PULocationID", F.window(EVENT, "1 hour"), hour_start(PICKUP).alias("window_start")
     ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"))
@@ -218,10 +221,10 @@ def zone_hourly_updates(trips: DataFrame) -> DataFrame:
 
 
 def stream_zone_hourly_counts(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                              files_per_batch: int = 1, until_done: bool = True) -> StreamingQuery:
+                              files_per_batch: int = 1, until_done: bool = True, events=EVENT_RANGE) -> StreamingQuery:
     """Keep hourly pickups per zone: windows are updated while open and their state
     dropped once the watermark passes them; the table holds one row per window."""
-    updates = zone_hourly_updates(read_landed_stream(spark, landing, files_per_batch))
+    updates = zone_hourly_updates(read_landed_stream(spark, landing, files_per_batch), events)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
