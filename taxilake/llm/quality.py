@@ -43,7 +43,8 @@ RULES = (
     Rule("symbol_ratio", most=0.1),
     Rule("stop_words", least=2),
     Rule("letter_word_ratio", least=0.7),
-    Rule("duplicate_line_ratio", most=0.3),
+    # By characters: a short heading that comes twice must not cost a text of few lines.
+    Rule("duplicate_line_char_ratio", most=0.3),
     Rule("bullet_line_ratio", most=0.9),
     Rule("ellipsis_line_ratio", most=0.3),
     Rule("upper_word_ratio", most=0.5),
@@ -93,6 +94,8 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": F.size(covered).cast("long"),
+        "line_chars": F.length(F.array_join(lines, "")).cast("long"),
+        "distinct_line_chars": F.length(F.array_join(F.array_distinct(lines), "")).cast("long"),
         "n_lines": F.size(lines).cast("long"),
         "stop_words": F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))),
         "letter_words": F.size(words) - F.size(F.filter(caseless, lambda w: ~w.rlike(r"\p{L}"))),
@@ -108,7 +111,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         ratio(count("n_symbols"), count("word_chars")).alias("symbol_ratio"),
         ratio(count("letter_words"), count("n_words")).alias("letter_word_ratio"),
         ratio(count("upper_words"), count("n_words")).alias("upper_word_ratio"),
-        ratio(count("n_dup_lines"), count("n_lines")).alias("duplicate_line_ratio"),
+        ratio(count("line_chars") - count("distinct_line_chars"), count("line_chars")).alias("duplicate_line_char_ratio"),
         ratio(count("bullet_lines"), count("n_lines")).alias("bullet_line_ratio"),
         ratio(count("ellipsis_lines"), count("n_lines")).alias("ellipsis_line_ratio"),
     ]
