@@ -12,6 +12,10 @@ copied passages. Each shard indexes those in a compressed FM-index, a wavelet tr
 Burrows-Wheeler transform, and streams its segments through it: backward search gives the
 places of every window, and windows that also start in an earlier document are reported.
 
+A phrase that very many documents hold between differing words would fill one shard with the
+segments around it. Such segments are cut into single windows, dealt by all their words and
+settled the same way, so that no shard grows with the number of documents that share a phrase.
+
 Documents are ordered by id; those without an id come last. Repeated rows are one document.
 A null text has no words. Rows with equal ids but different texts share the passages found
 for their id. An empty table gives no rows. Extra columns are ignored.
@@ -26,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.llm.common import rows_of, saved, table, texts, window_hashes, word_hashes
+from taxilake.llm.common import mix, rows_of, saved, table, texts, window_hashes, word_hashes
 from taxilake.llm.fm_index import FMIndex
 
 WINDOW = 13
@@ -150,11 +154,46 @@ def index_shard(window: int):
     return search
 
 
+def settled_segments(rows: DataFrame, name: str) -> DataFrame:
+    """The segments that ``settle`` passes on, saved under ``name``."""
+    order = ("anchor", "content", "doc")
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return saved(ordered.mapInArrow(settle, "anchor long, content long, doc long, start int, windows byte, known boolean"), name)
+
+
+def with_segments(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` that have segments in ``rows``, with the list of these as ``wanted``."""
+    wanted = rows.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
+    return docs.join(wanted, "doc").select("doc", "body", "wanted")
+
+
+def single_windows(docs: DataFrame, rows: DataFrame, window: int) -> DataFrame:
+    """Every window of the segments in ``rows`` as a segment of its own, anchored by all its words."""
+
+    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for doc, body, wanted in rows_of([part], "doc", "body", "wanted"):
+                hashes = word_hashes(body.split())
+                whole, content = window_hashes(hashes, window), window_hashes(mix(hashes), window)
+                start = np.concatenate([np.arange(w["start"], w["start"] + w["windows"]) for w in wanted])
+                start = start[start < len(whole)]
+                columns = (whole[start].view(np.int64), content[start].view(np.int64), np.full(len(start), doc, np.int64), start, np.ones(len(start)))
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int8())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=SEGMENT)
+
+    return with_segments(docs, rows).mapInArrow(cut, "anchor long, content long, doc long, start int, windows byte")
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW, shard_size: int = 100_000) -> DataFrame:
     """``doc``, ``start`` and ``windows``: runs of windows that also start in an earlier document."""
-    rows = segment_rows(docs, window).repartitionByRange("anchor", "content", "doc")
-    settled = saved(rows.sortWithinPartitions("anchor", "content", "doc").mapInArrow(settle, "anchor long, content long, doc long, start int, windows byte, known boolean"), "segments")
+    settled = settled_segments(segment_rows(docs, window), "segments")
     unsure = settled.where("not known")
+    crowded = [r.anchor for r in unsure.groupBy("anchor").count().where(F.col("count") > shard_size).collect()]
+    if crowded:
+        apart = F.col("anchor").isin(crowded)
+        windows = settled_segments(single_windows(docs, unsure.where(apart), window), "windows")
+        settled = settled.where(F.col("known") | ~apart).unionByName(windows)
+        unsure = settled.where("not known")
     shards = max(1, -(-unsure.count() // shard_size))
 
     def with_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +212,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, shard_size: int = 10
                     }
                 )
 
-    wanted = unsure.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
-    spelled = docs.join(wanted, "doc").select("doc", "body", "wanted").mapInArrow(with_words, "anchor long, doc long, start int, words binary")
+    spelled = with_segments(docs, unsure).mapInArrow(with_words, "anchor long, doc long, start int, words binary")
     edges = (
         spelled.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .groupBy("shard")
