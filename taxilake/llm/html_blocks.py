@@ -10,18 +10,23 @@ from itertools import chain
 
 import numpy as np
 
-# Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|head|svg|iframe|object|select|textarea"
+# Elements whose content is never shown as text. Tags mean nothing inside the raw ones, so without
+# a closing tag these run to the end of the page; a title also ends with the head.
+RAW = "script|style|noscript|iframe|textarea"
+# Without a closing tag, only the tag itself of these is left out.
+HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("template", "svg", "object", "select")}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-VOID = set("area base br col embed hr img input link meta param source track".split())
+# The tags of a head may be left out and all that it hides is hidden by itself, so they count as void.
+VOID = set("area base basefont bgsound br col embed head hr img input link meta param source track".split())
 # A closing tag may be left out where one of these follows inside the same parent.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BLOCKS_END_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\s*>|<body\b)|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
@@ -54,6 +59,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
+    unclosed: set[str] = set()
     linked = in_link = at = 0
 
     def close() -> None:
@@ -63,7 +69,7 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for match in TAG.finditer(page):
+    while match := TAG.search(page, at):
         if match.start() > at:
             parts.append(page[at : match.start()])
             linked += in_link and match.start() - at
@@ -72,6 +78,13 @@ def blocks(page: str) -> list[Block]:
         if tag is None:
             continue
         tag, ends = tag.lower(), bool(match[2])
+        if tag in HIDDEN and not ends:
+            closing = None if tag in unclosed or tag == "svg" and match[4].endswith("/") else HIDDEN[tag].search(page, at)
+            if closing:
+                at = closing.end()
+            elif not match[4].endswith("/"):
+                unclosed.add(tag)
+            continue
         if tag in INLINE:
             in_link = int(not ends) if tag == "a" else in_link
             continue
