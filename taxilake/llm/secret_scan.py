@@ -1,10 +1,10 @@
 """Secret scan: credential patterns and high-entropy strings, in column expressions only.
 
 Three fixed patterns find assigned passwords and tokens, cloud access keys and long
-hexadecimal strings. Beyond them, every long string that mixes letters and digits is a
+hexadecimal strings. Beyond them, every long string of letters and digits is a
 candidate: a window slides over it, the Shannon entropy of the window is kept up to date
 from incremental character counts, and the string is reported if its densest window
-exceeds the limit of its character class. Allow-listed shapes (UUIDs, placeholders,
+exceeds the limit of its character class. Allow-listed shapes (UUIDs, placeholders, words,
 counting sequences, repeated characters) are never reported that way.
 
 Spans are code points, end exclusive. A null text is scanned as an empty one and has no
@@ -61,11 +61,16 @@ WORD = CharacterClass(
 )
 WINDOW = 20
 CANDIDATE = Pattern("entropy", r"((?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,})", 1, WINDOW)
+# The rest of a string that names a placeholder is judged without the part that does.
+PLACEHOLDER = r"(?<![A-Za-z0-9])[A-Za-z0-9]*(?i:example|sample|dummy|placeholder|changeme|redacted|your(?=[_-]))[A-Za-z0-9]*"
+AROUND_PLACEHOLDER = r"(?<![+/=_-])[+/=_-]*\x20[+/=_-]*"
+# Letter case as words do not have it: a lone small letter between capitals (but for words as in
+# findByName), or three short humps in a row.
+MIXED_CASE = r"(?!An|As|At|By|Do|Go|Id|If|In|Is|It|My|No|Of|On|Or|To|Up)[A-Z][a-z][A-Z]|(?:[A-Z]{1,9}[a-z]{1,2}){3}[A-Z]"
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"  # UUIDs name things
-    r"|(?i:example|sample|dummy|placeholder|changeme|redacted|your[_-])"
     r"|0123456789|123456789|abcdefgh|(.)\1{5}"
-    r"|^[^A-Za-z]*$|^[^0-9]*$|^([A-Za-z]+[-_/])+[0-9]+$|^[/_-]?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$"
+    rf"|^[^A-Za-z]*$|^(?!.*(?:{MIXED_CASE}))(?:[^0-9]*|([A-Za-z]+[-_/])+[0-9]+|[/_-]?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{{0,4}})$"
 )
 
 
@@ -138,10 +143,14 @@ def densest_window(value: Column, letters: CharacterClass, width: int = WINDOW)
 
 def is_random(value: Column) -> Column:
     """Whether a candidate is too varied for its character class, and of no allowed shape."""
-    hexadecimal = value.rlike("^[0-9a-fA-F]+$")
-    return ~value.rlike(ALLOWED) & F.when(
-        hexadecimal, densest_window(value, HEX) >= HEX.bits
-    ).otherwise(densest_window(value, WORD) >= WORD.bits)
+
+    def varied(part: Column) -> Column:
+        hexadecimal = part.rlike("^[0-9a-fA-F]+$")
+        return ~part.rlike(ALLOWED) & F.when(
+            hexadecimal, densest_window(part, HEX) >= HEX.bits
+        ).otherwise(densest_window(part, WORD) >= WORD.bits)
+
+    return F.exists(F.split(F.regexp_replace(value, PLACEHOLDER, " "), AROUND_PLACEHOLDER), varied)
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
