@@ -28,6 +28,9 @@ from taxilake.llm.common import mix, rows_of, table, texts, word_hashes
 
 # 1: the word counts, 0: any word may stand there.
 MASKS = ("11111", "1101011", "1011011", "11001101")
+# In items of five to seven words, one changed word can leave all of the masks above without a place.
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+SHORT = 8
 LEAST = 13
 PERCENT = 80
 SHORTEST = 5
@@ -58,11 +61,13 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, bytes]]):
         self.names = [item for item, _ in items]
         self.hashes = [word_hashes(words(body)).copy() for _, body in items]
+        short = any(SHORTEST <= len(hashes) < SHORT for hashes in self.hashes)
+        self.masks = MASKS + SHORT_MASKS if short else MASKS
         found = [
             (seed, k, at)
             for k, hashes in enumerate(self.hashes)
             if len(hashes) >= SHORTEST
-            for mask in MASKS
+            for mask in (MASKS + SHORT_MASKS if len(hashes) < SHORT else MASKS)
             for at, seed in enumerate(seeds(hashes, mask).tolist())
         ]
         found.sort()
@@ -75,7 +80,7 @@ class Benchmark:
     def hits(self, hashes: np.ndarray) -> dict[int, set[int]]:
         """For each item with a common seed, where in the text the item would begin."""
         begins: dict[int, set[int]] = defaultdict(set)
-        for mask in MASKS:
+        for mask in self.masks:
             own = seeds(hashes, mask)
             at = np.flatnonzero(self.filter[own >> np.uint64(64 - FILTER_BITS)])
             low, high = np.searchsorted(self.seeds, own[at], "left"), np.searchsorted(self.seeds, own[at], "right")
