@@ -12,7 +12,7 @@ from taxilake.operators.cleanse import cleanse_backfill
 from taxilake.operators.summary import daily_summary, daily_summary_rounded
 from taxilake.plans import defaults as d
 from taxilake.plans import layers as L
-from taxilake.plans import monthly
+from taxilake.plans import monthly, recovery
 from taxilake.plans.zones import land_zone_lookup
 from taxilake.schemas import PROCESSED, SOURCE_FILE
 from taxilake.session import run_folder
@@ -212,6 +212,16 @@ def resume_failed_month_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "layer string, trips_before long, trips_after long")
 
 
+def recover_missed_trips_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips that the monthly runs from May to November missed, once they are in the later layers."""
+    p, _ = new_pipeline(spark, "recover-missed")
+    L.backfill_bronze(p, read_landed_trips(spark, folder), d.LOAD_TIME)
+    zones = snapshot_as_dimension_input(zone_snapshot(read_snapshots(spark, folder), d.BACKFILL_SNAPSHOT))
+    zones, months = monthly.one_row_per_zone(zones), (d.BACKFILL_START, d.PROCESSING_MONTH)
+    recovery.replay_monthly_runs(p, zones, *months)
+    return recovery.recover_missed_trips(p, zones, *months).drop(PROCESSED)
+
+
 # ---------------------------------------------------------------- maintenance
 
 

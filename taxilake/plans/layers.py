@@ -22,6 +22,7 @@ from taxilake.plans.zones import DIMENSION, load_zone_dimension, update_zone_dim
 from taxilake.schemas import PICKUP, PROCESSED, SOURCE_FILE
 from taxilake.sinks import export as exporting
 from taxilake.sinks.layers import Lakehouse, is_inside, table_location
+from taxilake.sources import layouts
 from taxilake.sources import trips as landed
 
 BRONZE = ("bronze", "yellow_trips_raw")
@@ -65,6 +66,14 @@ def backfill_bronze(p: Pipeline, landed_rows: DataFrame, load_time: dt.datetime
     p.lake.overwrite(cleanse.stamp_processed_time(landed_rows, load_time), *BRONZE)
 
 
+def backfill_any_layout(p: Pipeline, root: str, load_time: dt.datetime | None,
+                        pattern: str = "landing/trips/*/*.parquet") -> None:
+    """Bronze from the monthly files under ``root``, whatever layout each was published in.
+
+    Stops before it writes if a file can't be read or a value does not fit today's layout."""
+    backfill_bronze(p, layouts.read_any_layout(p.spark, root, pattern), load_time)
+
+
 def backfill_cleansed(p: Pipeline, start=cleanse.BACKFILL_START, end=cleanse.BACKFILL_END) -> None:
     p.lake.overwrite(cleanse.cleanse_backfill(p.read(BRONZE), start, end), *CLEANSED)
 

@@ -21,7 +21,7 @@ from taxilake.plans.layers import BRONZE, CLEANSED, ENRICHED, GOLD, Pipeline, ap
 from taxilake.schemas import PICKUP, SOURCE_FILE
 from taxilake.sinks.files import append_parquet
 from taxilake.sinks.layers import has_entries
-from taxilake.sources.trips import read_trip_files
+from taxilake.sources.layouts import read_any_layout
 
 NOTES = "month string, stage string, batch string"
 FILE_MONTH = r"(\d{4}-\d{2})/[^/]+$"
@@ -113,7 +113,7 @@ def catch_up(p: Pipeline, root: str, run_date: dt.date, zones: DataFrame, load_t
     runs = [MonthlyRun(p, month, zones) for month in landed_months(p.spark, root) if month <= due_month(run_date)]
     for run in runs:
         if "bronze" not in run.finished():
-            run.load(read_trip_files(p.spark, root, f"landing/trips/{run.month}/*.parquet"), load_time)
+            run.load(read_any_layout(p.spark, root, f"landing/trips/{run.month}/*.parquet"), load_time)
         run.finish()
     added = [
         run.batch("enriched").agg(

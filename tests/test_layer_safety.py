@@ -13,7 +13,7 @@ from taxilake.plans import layers as L
 from taxilake.schemas import LANDED_TRIP_SCHEMA
 from taxilake.session import run_folder
 from taxilake.sinks.layers import Lakehouse
-from taxilake.sources.trips import read_trip_files
+from taxilake.sources.layouts import read_any_layout
 from taxilake.streaming.jobs import read_upserted, upsert_by_key
 from tests.test_edge_cases import T0, T1, _plan, seeded, trip, ts
 
@@ -69,7 +69,7 @@ def test_monthly_files_load_from_a_folder(spark):
     root = run_folder(spark, "test-landing")
     for month in (6, 7):
         trips_of(spark, month, 3).drop("source_file").coalesce(1).write.parquet(f"{root}/landing/trips/2025-{month:02d}")
-    landed = read_trip_files(spark, root)
+    landed = read_any_layout(spark, root)
     assert landed.columns == LANDED_TRIP_SCHEMA.names
     lake = Lakehouse(spark, run_folder(spark, "test-from-folder"))
     p = L.Pipeline(lake, lake.root + "/export")
