@@ -12,7 +12,7 @@ from taxilake.operators.cleanse import cleanse_backfill
 from taxilake.operators.summary import daily_summary, daily_summary_rounded
 from taxilake.plans import defaults as d
 from taxilake.plans import layers as L
-from taxilake.plans import monthly, recovery
+from taxilake.plans import loads, monthly, recovery
 from taxilake.plans.zones import land_zone_lookup
 from taxilake.schemas import PROCESSED, SOURCE_FILE
 from taxilake.session import run_folder
@@ -133,19 +133,27 @@ def trip_csv_append_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def _loaded_state(spark: SparkSession, folder: str, name: str) -> L.Pipeline:
     """Bronze as the list of loads says it was filled: each load of a file holds that
-    file's rows, stamped with that load's time."""
+    file's rows, stamped with that load's time; loads of files without rows are noted."""
     p, _ = new_pipeline(spark, name)
     log = read_named_table(spark, folder, "ingested_files")
     trips = read_landed_trips(spark, folder)
     bronze = trips.join(log, SOURCE_FILE).select(*trips.columns, F.col(PROCESSED).cast("timestamp"))
     p.lake.overwrite(bronze, *L.BRONZE)
+    loads.note_empty_loads(p, log.withColumn(PROCESSED, F.col(PROCESSED).cast("timestamp")).join(trips, SOURCE_FILE, "left_anti"))
     return p
 
 
+def repair_bronze_loads_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What it took to make bronze hold every landed file exactly once."""
+    p = _loaded_state(spark, folder, "repair-loads")
+    listing = read_named_table(spark, folder, "landing_listing")
+    return loads.repair_loads(p, read_landed_trips(spark, folder), listing, d.LOAD_TIME)
+
+
 def ingest_new_files_query(spark: SparkSession, folder: str) -> DataFrame:
     p = _loaded_state(spark, folder, "ingest-new")
     listing = read_named_table(spark, folder, "landing_listing")
-    rows, _ = L.ingest_new_files(p, read_landed_trips(spark, folder), listing, d.LOAD_TIME)
+    rows, _ = loads.ingest_new_files(p, read_landed_trips(spark, folder), listing, d.LOAD_TIME)
     return rows
 
 
@@ -153,7 +161,7 @@ def gold_upsert_changed_days_query(spark: SparkSession, folder: str) -> DataFram
     p = _loaded_state(spark, folder, "gold-upsert")
     p.lake.overwrite(daily_summary(p.read(L.BRONZE)), *L.GOLD, month_of="pickup_date")
     listing = read_named_table(spark, folder, "landing_listing")
-    rows, any_new = L.ingest_new_files(p, read_landed_trips(spark, folder), listing, d.LOAD_TIME)
+    rows, any_new = loads.ingest_new_files(p, read_landed_trips(spark, folder), listing, d.LOAD_TIME)
     if any_new:
         L.upsert_gold_days(p, rows)
     return p.read(L.GOLD)

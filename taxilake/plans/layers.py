@@ -175,36 +175,6 @@ def ingest_month_range(p: Pipeline, landed_rows: DataFrame, year: int, months, l
     return p.read(BRONZE)
 
 
-def new_landed_files(p: Pipeline, listing: DataFrame) -> DataFrame:
-    """Listed parquet files with content of which bronze has no rows.
-
-    Bronze itself says what it holds, so every loader and purge counts and a crash
-    after an append cannot load a file twice. One short column is read."""
-    candidates = listing.where(F.col("path").endswith(".parquet") & (F.col("length") > 0)).select("path").distinct()
-    if not p.lake.exists(*BRONZE):
-        return candidates
-    seen = p.read(BRONZE).select(F.col(SOURCE_FILE).alias("path")).distinct()
-    return candidates.join(seen, "path", "left_anti")
-
-
-def ingest_new_files(p: Pipeline, landed_rows: DataFrame, listing: DataFrame,
-                     load_time: dt.datetime | None) -> tuple[DataFrame, bool]:
-    """Append the rows of landed files not loaded before; report whether any was new.
-
-    Files are validated before anything is written. A second run appends nothing.
-    """
-    # File paths only: one short row per landed file, never trip rows.
-    paths = [r["path"] for r in new_landed_files(p, listing).collect()]
-    if not paths:
-        return landed_rows.where(F.lit(False)).withColumn(PROCESSED, cleanse.load_time_literal(load_time)), False
-    file_list = p.spark.createDataFrame([(x,) for x in paths], "path string")
-    report = quality.landing_schema_report(listing.join(file_list, "path", "left_semi"), landed_rows)
-    quality.assert_loadable(report)
-    rows = cleanse.stamp_processed_time(landed.rows_of_files(landed_rows, file_list), load_time)
-    p.lake.append(rows, *BRONZE)
-    return rows, True
-
-
 # ---------------------------------------------------------------- gold upsert
 
 

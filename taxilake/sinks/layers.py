@@ -138,6 +138,16 @@ class Lakehouse:
             self.spark.conf.set(conf, before)
         remove_staged(self.spark, folder)
 
+    def rewrite_months(self, df: DataFrame, layer: str, table: str, months: list[str], month_of: str = PICKUP) -> None:
+        """Replace ``months`` (as in the folder names) by ``df``'s rows, which may come from this very table and lie
+        in no other month. Months that ``df`` has no rows for end up empty."""
+        held = {r[0] for r in df.select(F.coalesce(year_month(month_of), F.lit(_NULL_PARTITION))).distinct().collect()}
+        if held:
+            self.replace_months(df, layer, table, month_of)
+        empty = self.spark.createDataFrame([], self.read(layer, table).schema)
+        for month in set(months) - held:
+            self._overwrite_partition(empty, layer, table, month)
+
     def replace_table(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace a small unpartitioned table (the zone dimension) in one write.
 
@@ -164,6 +174,11 @@ class Lakehouse:
             df = df.where(F.col(PARTITION_MONTH) <= to_date_value(until).strftime("%Y-%m"))
         return df.drop(PARTITION_MONTH) if PARTITION_MONTH in df.columns else df
 
+    def read_months(self, layer: str, table: str, months: list[str]) -> DataFrame:
+        """The rows of some months, named as their folders are."""
+        month = F.coalesce(F.col(PARTITION_MONTH), F.lit(_NULL_PARTITION))
+        return self.spark.table(self.name(layer, table)).where(month.isin(months)).drop(PARTITION_MONTH)
+
     def months(self, layer: str, table: str) -> list[str | None]:
         """Stored months (partition values); catalog metadata, not data."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)}").collect()

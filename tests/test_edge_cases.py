@@ -15,6 +15,7 @@ from taxilake.functions.decode import decode_trip_codes
 from taxilake.functions.exact import round_half_away_div
 from taxilake.operators import cleanse, dimension as dim, enrich, learn, quality, summary
 from taxilake.plans import layers as L
+from taxilake.plans import loads
 from taxilake.schemas import LANDED_TRIP_SCHEMA, ZONE_DIMENSION_SCHEMA
 from taxilake.session import run_folder
 from taxilake.sinks.layers import Lakehouse
@@ -274,9 +275,9 @@ def test_second_ingest_appends_nothing(spark):
         [("landing/trips/2025-06/a.parquet", 10), ("landing/trips/2025-06/.a.parquet.crc", 1), ("landing/trips/2025-07/b.parquet", 0)],
         "path string, length bigint",
     )
-    first, any_new = L.ingest_new_files(p, trips, listing, T0)
+    first, any_new = loads.ingest_new_files(p, trips, listing, T0)
     assert any_new and first.count() == 1
-    second, any_new = L.ingest_new_files(p, trips, listing, T1)
+    second, any_new = loads.ingest_new_files(p, trips, listing, T1)
     assert not any_new and second.count() == 0
     assert p.read(L.BRONZE).count() == 1
 

@@ -10,6 +10,7 @@ from taxilake.operators.cleanse import cleanse_backfill
 from taxilake.operators.sample import stratified_sample
 from taxilake.operators.summary import daily_summary_rounded
 from taxilake.plans import layers as L
+from taxilake.plans import loads
 from taxilake.schemas import LANDED_TRIP_SCHEMA
 from taxilake.session import run_folder
 from taxilake.sinks.layers import Lakehouse
@@ -59,9 +60,9 @@ def test_files_loaded_by_another_job_are_not_ingested_again(spark):
     name = rows.first().source_file
     L.backfill_bronze(p, rows, T0)
     listing = spark.createDataFrame([(name, 10)], "path string, length bigint")
-    assert not L.ingest_new_files(p, rows, listing, T1)[1]
+    assert not loads.ingest_new_files(p, rows, listing, T1)[1]
     L.purge_from_date(p, dt.date(2025, 6, 1))
-    assert L.ingest_new_files(p, rows, listing, T1)[1]
+    assert loads.ingest_new_files(p, rows, listing, T1)[1]
     assert p.read(L.BRONZE).count() == 3
 
 
@@ -76,7 +77,7 @@ def test_monthly_files_load_from_a_folder(spark):
     assert L.ingest_month_range(p, landed, 2025, [6], T0).count() == 3
     listing = landed.selectExpr("source_file AS path", "10L AS length").distinct()
     assert listing.count() == 2
-    added, _ = L.ingest_new_files(p, landed, listing, T1)
+    added, _ = loads.ingest_new_files(p, landed, listing, T1)
     assert {r.source_file[:22] for r in added.collect()} == {"landing/trips/2025-07/"}
     assert p.read(L.BRONZE).count() == 6
 
