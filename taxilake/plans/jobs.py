@@ -17,6 +17,7 @@ from taxilake.plans.zones import land_zone_lookup
 from taxilake.schemas import PROCESSED, SOURCE_FILE
 from taxilake.session import run_folder
 from taxilake.sinks import export as exporting
+from taxilake.sinks.external import ExternalTable
 from taxilake.sinks.files import append_csv, append_parquet, read_csv_folder
 from taxilake.sinks.layers import Lakehouse
 from taxilake.sources.tables import read_named_table
@@ -131,6 +132,16 @@ def trip_csv_append_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_folder(spark, target, rows.schema, NULL_MARKER)
 
 
+def save_external_table_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips as a table by payment type and month: earlier months' files replace it, the last month's are added."""
+    path = f"{run_folder(spark, 'external-table')}/trips_by_payment"
+    table = ExternalTable("export.trips_by_payment", path, "parquet", ("payment_type", "year_month"))
+    rows = exporting.with_year_month(read_landed_trips(spark, folder))
+    last = F.col(SOURCE_FILE).startswith(f"landing/trips/{d.PROCESSING_MONTH:%Y-%m}/")
+    table.save(rows.where(~last), "overwrite")
+    return table.save(rows.where(last), "append")
+
+
 def _loaded_state(spark: SparkSession, folder: str, name: str) -> L.Pipeline:
     """Bronze as the list of loads says it was filled: each load of a file holds that
     file's rows, stamped with that load's time; loads of files without rows are noted."""

@@ -10,6 +10,7 @@ explicit times, so reruns are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,25 +142,26 @@ def run_month(p: Pipeline, landed_rows: DataFrame, month, zone_csv: str | None,
         update_zone_dimension(p.lake, zone_csv, run_time)
 
     # Late drop-offs aside, the month's trips lie in its own and later pickup months.
-    cleansed = cleanse.cleanse_month(p.read(BRONZE, since=first), first, MONTHLY)
+    cleansed = staged(p, cleanse.cleanse_month(p.read(BRONZE, since=first), first, MONTHLY), "cleansed")
     p.lake.append(cleansed, *CLEANSED)
-    enriched = enrich.enrich_trips(cleansed, p.read(DIMENSION))
+    enriched = staged(p, enrich.enrich_trips(cleansed, p.read(DIMENSION)), "enriched")
     p.lake.append(enriched, *ENRICHED)
-    gold = summary.daily_summary(enriched)
+    gold = staged(p, summary.daily_summary(enriched), "gold")
     p.lake.append(gold, *GOLD, month_of="pickup_date")
     return MonthResult(new_bronze, cleansed, enriched, gold, append_export(p, enriched))
 
 
+def staged(p: Pipeline, rows: DataFrame, stage: str) -> DataFrame:
+    """Rows of one stage, stored apart from its layer so that the next stage reads just them."""
+    path = f"{p.lake.root}/monthly-runs/staged/{stage}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return p.spark.read.schema(rows.schema).parquet(path)
+
+
 def append_export(p: Pipeline, rows: DataFrame) -> DataFrame:
-    """Append to the export; the first append also registers the table. Returns the
-    appended records as the export shows them."""
-    exporting.write_export(rows, p.export_path, mode="append")
-    schema = exporting.export_schema(rows.schema)
-    if not is_inside(p.spark, table_location(p.spark, p.export_table), p.export_path):
-        exporting.register_export_table(p.spark, p.export_table, p.export_path, schema)
-    else:
-        p.spark.catalog.recoverPartitions(p.export_table)
-    return exporting.with_year_month(rows).select(*p.export().columns)
+    """Append stored trips to the export; the first append also registers the table.
+    Returns the appended records as read back from the files."""
+    return exporting.append_and_read_back(rows, p.export_table, p.export_path)
 
 
 # ---------------------------------------------------------------- ingestion

@@ -228,7 +228,7 @@ def approx_top_zone_pairs_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_trip_sample_query(spark: SparkSession, folder: str) -> DataFrame:
-    return sample.stratified_sample(_trips(spark, folder), d.SAMPLE_FRACTION, d.SAMPLE_SEED)
+    return sample.stratified_sample(_trips(spark, folder), d.SAMPLE_FRACTION, d.SAMPLE_SEED, sample.FILE_ROW)
 
 
 def zone_journey_pagerank_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The JSON export of enriched trips, partitioned by vendor label and pickup month.
 
-JSON loses information by default: timestamps are cut to milliseconds and NULL
-fields are left out. The writer keeps microseconds and writes NULLs, and readers use
-the declared schema instead of inference, so every value reads back as written.
+The writer keeps microseconds and writes NULLs, and readers use the declared schema instead
+of inference, so every value reads back as written.
 """
 
 from __future__ import annotations
@@ -14,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilake.schemas import PICKUP
+from taxilake.sinks.external import JSON_OPTIONS, ExternalTable, literal
+from taxilake.sinks.layers import NULL_FOLDER, has_entries, table_location
 
 EXPORT_PARTITIONS = ("vendor", "year_month")
 
-JSON_OPTIONS = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "ignoreNullFields": "false",
-}
+
+def export_table(name: str, path: str) -> ExternalTable:
+    """The export as an external table."""
+    return ExternalTable(name, path, "json", EXPORT_PARTITIONS)
 
 
 def with_year_month(df: DataFrame, ts_col: str = PICKUP, fmt: str = "yyyy-MM",
@@ -30,16 +30,9 @@ def with_year_month(df: DataFrame, ts_col: str = PICKUP, fmt: str = "yyyy-MM",
     return df.withColumn(name, F.date_format(F.col(ts_col), fmt))
 
 
-def write_export(enriched: DataFrame, path: str, mode: str = "overwrite", rebalance: bool = True) -> None:
-    """Write enriched trips as JSON lines under ``vendor=<label>/year_month=<yyyy-MM>``.
-
-    A rebalance on the partition columns lets adaptive execution cut the rows into
-    evenly sized files per folder instead of one file per task and folder.
-    """
-    rows = with_year_month(enriched)
-    if rebalance:
-        rows = rows.hint("rebalance", *EXPORT_PARTITIONS)
-    rows.write.mode(mode).options(**JSON_OPTIONS).partitionBy(*EXPORT_PARTITIONS).json(path)
+def write_export(enriched: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write enriched trips as JSON lines under ``vendor=<label>/year_month=<yyyy-MM>``."""
+    export_table("", path).write(with_year_month(enriched), mode)
 
 
 def export_schema(enriched_schema: T.StructType) -> T.StructType:
@@ -59,42 +52,45 @@ def read_export_folder(spark: SparkSession, path: str, schema: T.StructType) ->
 def register_export_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
     """Register existing export files as an external table with a declared schema,
     discover their partitions and return the table."""
-    database = name.split(".")[0] if "." in name else None
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    data_cols = [f for f in schema.fields if f.name not in EXPORT_PARTITIONS]
-    part_cols = [f for f in schema.fields if f.name in EXPORT_PARTITIONS]
-    ordered = data_cols + sorted(part_cols, key=lambda f: EXPORT_PARTITIONS.index(f.name))
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
-    options = ", ".join(f"'{k}' \"{v}\"" for k, v in JSON_OPTIONS.items())
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING json OPTIONS ({options}) "
-        f"PARTITIONED BY ({', '.join(EXPORT_PARTITIONS)}) LOCATION '{path}'"
-    )
-    spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    return export_table(name, path).register(spark, schema)
+
+
+def month_files(spark: SparkSession, path: str, months: list[str]) -> set[str]:
+    """The export's files of some months (as in the folder names); listed, not read."""
+    found = [f"{path}/vendor=*/year_month={month}/*.json" for month in months]
+    found = [pattern for pattern in found if has_entries(spark, pattern)]
+    return {r.path for r in spark.read.format("binaryFile").load(found).select("path").collect()} if found else set()
+
+
+def append_and_read_back(enriched: DataFrame, name: str, path: str) -> DataFrame:
+    """Append stored trips to the export, and return the records of the files that this wrote."""
+    spark, rows = enriched.sparkSession, with_year_month(enriched)
+    months = [r[0] for r in rows.select(F.coalesce("year_month", F.lit(NULL_FOLDER))).distinct().collect()]
+    before = month_files(spark, path, months)
+    table = export_table(name, path).save(rows)
+    written = sorted(month_files(spark, path, months) - before)
+    if not written:
+        return table.where(F.lit(False))
+    reader = spark.read.options(**JSON_OPTIONS).schema(table.schema).option("basePath", path)
+    return reader.json(written)
 
 
 def replace_export_months(spark: SparkSession, enriched: DataFrame, table: str, months: list[str]) -> None:
-    """Make the registered export hold exactly ``enriched``'s rows for ``months``:
-    vendor folders of those months are emptied, the new rows appended, and the
-    partition list refreshed. Other months are untouched."""
+    """Make the registered export hold exactly ``enriched``'s rows for ``months``.
+
+    One dynamic partition overwrite puts the new rows in the place of the old. Only then are folders of vendors
+    that have no more trips in a month emptied. Other months are untouched.
+    """
+    location = table_location(spark, table)
+    rows = with_year_month(enriched)
+    writer = rows.hint("rebalance", *EXPORT_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.options(**JSON_OPTIONS).partitionBy(*EXPORT_PARTITIONS).json(location)
+    held = {(r.vendor, r.year_month) for r in rows.select(*EXPORT_PARTITIONS).distinct().collect()}
+    empty = spark.createDataFrame([], spark.table(table).drop(*EXPORT_PARTITIONS).schema)
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
         spec = {k: unquote(v) for k, v in (part.split("=", 1) for part in row[0].split("/"))}
-        if spec.get("year_month") not in months:
-            continue
-        view = "_taxilake_empty_export"
-        data_cols = [c for c in spark.table(table).columns if c not in EXPORT_PARTITIONS]
-        empty_schema = spark.table(table).select(*data_cols).schema
-        spark.createDataFrame([], empty_schema).createOrReplaceTempView(view)
-        vendor = spec["vendor"].replace("'", "\\'")
-        cols = ", ".join(f"`{c}`" for c in data_cols)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (vendor = '{vendor}', year_month = '{spec['year_month']}') "
-            f"SELECT {cols} FROM {view}"
-        )
-        spark.catalog.dropTempView(view)
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
-    write_export(enriched, location, mode="append")
+        if spec["year_month"] in months and (spec["vendor"], spec["year_month"]) not in held:
+            where = ", ".join(f"{k} = {literal(v)}" for k, v in spec.items())
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({where}) SELECT * FROM {{empty}}", empty=empty)
     spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)

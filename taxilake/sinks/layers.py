@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from taxilake.functions.time import month_start, ntz, to_date_value, year_month
 from taxilake.schemas import PARTITION_MONTH, PICKUP
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The folder name of rows whose partition value is NULL.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Lakehouse:
@@ -141,7 +142,7 @@ class Lakehouse:
     def rewrite_months(self, df: DataFrame, layer: str, table: str, months: list[str], month_of: str = PICKUP) -> None:
         """Replace ``months`` (as in the folder names) by ``df``'s rows, which may come from this very table and lie
         in no other month. Months that ``df`` has no rows for end up empty."""
-        held = {r[0] for r in df.select(F.coalesce(year_month(month_of), F.lit(_NULL_PARTITION))).distinct().collect()}
+        held = {r[0] for r in df.select(F.coalesce(year_month(month_of), F.lit(NULL_FOLDER))).distinct().collect()}
         if held:
             self.replace_months(df, layer, table, month_of)
         empty = self.spark.createDataFrame([], self.read(layer, table).schema)
@@ -176,7 +177,7 @@ class Lakehouse:
 
     def read_months(self, layer: str, table: str, months: list[str]) -> DataFrame:
         """The rows of some months, named as their folders are."""
-        month = F.coalesce(F.col(PARTITION_MONTH), F.lit(_NULL_PARTITION))
+        month = F.coalesce(F.col(PARTITION_MONTH), F.lit(NULL_FOLDER))
         return self.spark.table(self.name(layer, table)).where(month.isin(months)).drop(PARTITION_MONTH)
 
     def months(self, layer: str, table: str) -> list[str | None]:
@@ -185,7 +186,7 @@ class Lakehouse:
         months = []
         for r in rows:
             value = r[0].split("=", 1)[1]
-            months.append(None if value == _NULL_PARTITION else value)
+            months.append(None if value == NULL_FOLDER else value)
         return months
 
     # ------------------------------------------------------------ maintenance

@@ -29,6 +29,20 @@ CSV_OPTIONS = {
 }
 
 
+def texts_of(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+
+
+def mark_texts(df: DataFrame) -> DataFrame:
+    """Texts that read like the NULL marker get one more backslash, so that they stay texts in a CSV file."""
+    return df.withColumns({c: F.when(F.col(c).rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts_of(df)})
+
+
+def unmark_texts(df: DataFrame) -> DataFrame:
+    """Undo ``mark_texts`` after reading."""
+    return df.withColumns({c: F.regexp_replace(c, r"^\\(\\+N)$", "$1") for c in texts_of(df)})
+
+
 def zone_snapshot(snapshots: DataFrame, snapshot_date: str | dt.date) -> DataFrame:
     """The lookup rows of one download, in CSV column order, every line kept."""
     day = snapshot_date if isinstance(snapshot_date, dt.date) else dt.date.fromisoformat(snapshot_date)
@@ -48,7 +62,9 @@ def snapshot_as_dimension_input(snapshot: DataFrame) -> DataFrame:
 def write_zone_csv(snapshot: DataFrame, path: str, mode: str = "overwrite",
                    null_value: str = NULL_MARKER) -> None:
     """Write a lookup as CSV with a header line."""
-    snapshot.select(*CSV_COLUMNS).write.mode(mode).options(**CSV_OPTIONS).option("nullValue", null_value).csv(path)
+    rows = snapshot.select(*CSV_COLUMNS)
+    rows = mark_texts(rows) if null_value == NULL_MARKER else rows
+    rows.write.mode(mode).options(**CSV_OPTIONS).option("nullValue", null_value).csv(path)
 
 
 def read_zone_csv(spark: SparkSession, path: str, infer: bool = True,
@@ -61,7 +77,7 @@ def read_zone_csv(spark: SparkSession, path: str, infer: bool = True,
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(ZONE_CSV_SCHEMA)
-    return reader.csv(path)
+    return unmark_texts(reader.csv(path)) if null_value == NULL_MARKER else reader.csv(path)
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:

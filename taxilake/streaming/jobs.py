@@ -29,7 +29,8 @@ from taxilake.operators import dimension as dim
 from taxilake.operators.cleanse import filter_trip_range
 from taxilake.operators.enrich import enrich_trips
 from taxilake.schemas import LANDED_TRIP_SCHEMA, PARTITION_MONTH, PICKUP, PROCESSED, ZONE_CSV_SCHEMA
-from taxilake.sinks.export import EXPORT_PARTITIONS, JSON_OPTIONS
+from taxilake.sinks.export import EXPORT_PARTITIONS
+from taxilake.sinks.external import JSON_OPTIONS
 from taxilake.sinks.layers import Lakehouse
 from taxilake.sources.zones import CSV_OPTIONS, NULL_MARKER
 
@@ -37,7 +38,7 @@ from taxilake.sources.zones import CSV_OPTIONS, NULL_MARKER
 # Jobs on a live stream pass a range of their own; ``None`` as its end leaves it open.
 EVENT_RANGE = (dt.date(2025, 4, 1), dt.date(2026, 1, 1))
 # A row is accepted unless its pickup is this far behind the latest accepted pickup.
-LATENESS = "35 days"
+LATENESS = "36 days"
 
 
 def read_landed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:

@@ -9,7 +9,7 @@ from tests.compare import assert_matches_sql
 
 MODULES = [trips, zones, jobs]
 # The export's column order is open: partition columns come last when read back.
-OPEN_ORDER = {"export_json_full", "export_json_month", "register_external_export"}
+OPEN_ORDER = {"export_json_full", "export_json_month", "register_external_export", "save_external_table"}
 ORDERED = {
     "monthly_row_counts",
     "monthly_counts_gold",
