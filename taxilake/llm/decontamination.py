@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ SHORT = 8
 LEAST = 13
 PERCENT = 80
 SHORTEST = 5
-BLOCK_CHARACTERS = 50_000_000
+# A block's seeds take some 20 bytes a character, on the driver and in every worker.
+BLOCK_CHARACTERS = 5_000_000
 FILTER_BITS = 22
 # Letters and digits make words; all other ASCII characters separate them.
 SEPARATORS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -63,17 +66,15 @@ class Benchmark:
         self.hashes = [word_hashes(words(body)).copy() for _, body in items]
         short = any(SHORTEST <= len(hashes) < SHORT for hashes in self.hashes)
         self.masks = MASKS + SHORT_MASKS if short else MASKS
-        found = [
-            (seed, k, at)
-            for k, hashes in enumerate(self.hashes)
-            if len(hashes) >= SHORTEST
-            for mask in (MASKS + SHORT_MASKS if len(hashes) < SHORT else MASKS)
-            for at, seed in enumerate(seeds(hashes, mask).tolist())
-        ]
-        found.sort()
-        self.seeds = np.array([f[0] for f in found], np.uint64)
-        self.items = np.array([f[1] for f in found], np.int64)
-        self.places = np.array([f[2] for f in found], np.int64)
+        found = [np.zeros((3, 0), np.uint64)]
+        for k, hashes in enumerate(self.hashes):
+            if len(hashes) >= SHORTEST:
+                for mask in MASKS + SHORT_MASKS if len(hashes) < SHORT else MASKS:
+                    own = seeds(hashes, mask)
+                    found.append(np.stack([own, np.full(len(own), k, np.uint64), np.arange(len(own), dtype=np.uint64)]))
+        own, items, places = np.concatenate(found, 1)
+        order = np.lexsort((places, items, own))
+        self.seeds, self.items, self.places = own[order], items[order].astype(np.int64), places[order].astype(np.int64)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.seeds >> np.uint64(64 - FILTER_BITS)] = True
 
@@ -104,16 +105,24 @@ class Benchmark:
         return begin + low + first, last - first, int(equal[last] - equal[first])
 
 
+def benchmark_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark (item_id, text) in blocks of bounded size, each sent to the workers when it is asked for."""
+    spark = benchmark.sparkSession
+    items = texts(benchmark, "item_id").select(F.col("doc_id").alias("item_id"), "body")
+    characters = items.agg(F.sum(F.length("body"))).first()[0] or 0
+    blocks = 1 + characters // BLOCK_CHARACTERS
+    for number in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(blocks)) == number).distinct().collect()
+        yield spark.sparkContext.broadcast(Benchmark([(r.item_id, bytes(r.body)) for r in own]))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``length`` (words) and ``equal`` for each leaked item.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Of several places of one item
     in one document, the one with the most equal words is given.
     """
-    spark, bodies = docs.sparkSession, texts(docs)
-    items = texts(benchmark, "item_id").select(F.col("doc_id").alias("item_id"), "body")
-    characters = items.agg(F.sum(F.length("body"))).first()[0] or 0
-    blocks = 1 + characters // BLOCK_CHARACTERS
+    bodies = texts(docs)
     kind = "doc_id long, item_id long, start int, length int, equal int"
 
     def against(shared):
@@ -135,19 +144,28 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST, percent: in
 
         return scan
 
-    result = None
-    for number in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(blocks)) == number).distinct().collect()
-        block = spark.sparkContext.broadcast(Benchmark([(r.item_id, bytes(r.body)) for r in own]))
-        found = bodies.mapInArrow(against(block), kind)
-        result = found if result is None else result.unionByName(found)
-    return result
+    return reduce(DataFrame.unionByName, (bodies.mapInArrow(against(block), kind) for block in benchmark_blocks(benchmark)))
+
 
+def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, least: int = LEAST, percent: int = PERCENT) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark passage. One pass, no shuffle."""
+
+    def clean(shared: Broadcast):
+        def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = shared.value
+            for part in parts:
+                keep = []
+                for text in part.column("text"):
+                    hashes = word_hashes(words((text.as_py() or "").encode()))
+                    found = (block.overlap(hashes, item, b, least, percent) for item, begins in block.hits(hashes).items() for b in begins)
+                    keep.append(not any(found))
+                yield part.filter(pa.array(keep, pa.bool_()))
+
+        return scan
 
-def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    found = leaks(docs, benchmark).select(F.col("doc_id").alias("_leaks")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_leaks"]), "left_anti")
+    for block in benchmark_blocks(benchmark):
+        docs = docs.mapInArrow(clean(block), docs.schema)
+    return docs
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,7 @@ SHINGLE = 5
 PERCENT = 80
 COUNTER_BITS = 20
 COUNTER_BLOCKS = 64
+ID_BITS = 26
 
 
 def all_shingles(body: bytes, size: int = SHINGLE) -> np.ndarray:
@@ -211,12 +212,34 @@ def crossing_pairs(percent: int, block: int = 128):
     return stream
 
 
-def compressed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts in compressed form, as they are shuffled more than once."""
-    pack = zstandard.ZstdCompressor().compress
-    for part in parts:
-        bodies = pa.array([pack(body.as_py()) for body in part.column("body")], pa.binary())
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), bodies], names=["doc_id", "body"])
+def named_texts(bodies: DataFrame, known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``node`` and the compressed ``body`` of one text for each set that ``pairs`` (a, b) name.
+
+    A bit table of fixed size over the ids of these texts goes to all tasks, so that hardly any other text is shuffled.
+    """
+    spark = pairs.sparkSession
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = saved(known.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "chosen-texts")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS))
+    # Spark's bitmaps number their bits from 1 and hold 2^15 of them in 4096 bytes.
+    blocks = chosen.select((slot + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    table = np.zeros((1 << (ID_BITS - 15), 4096), np.uint8)
+    for row in blocks.collect():
+        table[row.block - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = spark.sparkContext.broadcast(table.ravel())
+
+    def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press, bits = zstandard.ZstdCompressor().compress, shared.value
+        for part in parts:
+            slots = part.column("slot").to_numpy()
+            part = part.filter(pa.array((bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
+            packed = pa.array([press(body.as_py()) for body in part.column("body")], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], names=["doc_id", "body"])
+
+    packed = bodies.withColumn("slot", slot).mapInArrow(pack, "doc_id long, body binary")
+    return saved(packed.join(chosen, "doc_id").dropDuplicates(["doc_id", "node"]), "named-texts")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
@@ -262,11 +285,6 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     )
     lists = saved(lists, "shingle-lists")
 
-    # One text per set that shares a list.
-    chosen = known.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    packed = bodies.mapInArrow(compressed, "doc_id long, body binary")
-    sets = saved(packed.join(chosen, "doc_id").dropDuplicates(["doc_id", "node"]), "shared-texts")
-
     # The text that copies stem from shares more lists than they do: it leads each list it is in.
     rank = lists.groupBy("node").agg(F.count("*").alias("shared"))
     leaders = (
@@ -287,7 +305,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .groupBy("a")
         .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
-    edges = saved(linked(saved(best, "first-pairs"), sets, size, percent), "first-links")
+    best = saved(best, "first-pairs")
+    edges = saved(linked(best, named_texts(bodies, known, best), size, percent), "first-links")
     groups = components(edges, "first-groups")
 
     labelled = lists.select("shingle", "n", "node", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -301,7 +320,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         .mapInArrow(crossing_pairs(percent), "a long, b long")
         .distinct()
     )
-    more = linked(saved(crossing, "crossing-pairs"), sets, size, percent)
+    crossing = saved(crossing, "crossing-pairs")
+    more = linked(crossing, named_texts(bodies, known, crossing), size, percent)
     groups = components(edges.unionByName(more), "groups")
 
     labels = known.select("doc_id", "node", "n").join(groups, "node", "left")
