@@ -19,84 +19,36 @@ def zone_trip_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-# Matrix entries per shuffle partition; the zone graph has at most the square of the
-# zone count, so it usually fits in one partition.
-ENTRIES_PER_PARTITION = 2_000_000
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 400) -> DataFrame:
+    """Weighted PageRank; returns ``(id, rank)``, ranks adding up to 1.
 
+    A step sends each vertex's rank along its edges, ``s(v) = damping * sum_u r(u) w(u,v)/W(u)``. What is missing
+    from a total of 1, by teleports and at vertices without out-edges, is spread evenly. As the total is right from
+    the start, the error shrinks with the graph's mixing and not just with ``damping``: in a dense graph, such as
+    trips between zones, a few dozen steps are enough.
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-             max_iter: int = 400, squarings: int = 5) -> DataFrame:
-    """Weighted PageRank; returns ``(id, rank)``.
-
-    The ranks solve ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)``, where
-    ``D`` is the rank held by vertices without out-edges. Teleport and dangling mass
-    are both spread evenly, so ``r`` is proportional to the solution of
-    ``x = c + A^T x`` with ``c = 1/N`` and ``A = d * w(u,v)/W(u)``; it is normalised at
-    the end.
-
-    Unrolling ``k`` steps gives ``x(t+k) = b_k + (A^k)^T x(t)``, with
-    ``b_2k = b_k + (A_k)^T b_k`` and ``A_2k = A_k A_k``. ``squarings`` matrix
-    products (joins on the middle vertex, grouped on the end points) build a
-    ``2^squarings``-step operator, so far fewer iterations are needed. Every step is a
-    union of rows and one grouping; each result is checkpointed to the shared folder,
-    cutting the lineage. The operator has at most N^2 entries, N the number of zones.
+    Each step is a join with the edges and a grouping, checkpointed to the shared folder, which cuts the lineage.
     Ranks that have not settled to ``tol`` after ``max_iter`` steps raise an error.
     """
-    spark = edges.sparkSession
-    shared_folder(spark)
+    shared_folder(edges.sparkSession)
     edges = edges.where(F.col("w") > 0).checkpoint()  # read several times below
-    vertices = (
-        edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    ).checkpoint()
-    n = vertices.count()
-    if n == 0:
-        return vertices.withColumn("rank", F.lit(None).cast("double"))
-    conf = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(conf)
-    spark.conf.set(conf, str(max(1, min(int(configured), (n * n) // ENTRIES_PER_PARTITION + 1))))
-    try:
-        values = _solve(edges, vertices, n, damping, tol, max_iter, squarings)
-    finally:
-        spark.conf.set(conf, configured)
-    total = values.agg(F.sum("x")).first()[0]
-    return values.select("id", (F.col("x") / F.lit(total)).alias("rank"))
-
-
-def _apply(vector: DataFrame, matrix: DataFrame, offset: DataFrame) -> DataFrame:
-    """``offset + matrix^T vector``, as a union of rows grouped per vertex."""
-    sent = vector.withColumnRenamed("id", "src").join(matrix, "src").select(
-        F.col("dst").alias("id"), (F.col("x") * F.col("a")).alias("x")
-    )
-    return offset.unionByName(sent).groupBy("id").agg(F.sum("x").alias("x"))
-
-
-def _solve(edges: DataFrame, vertices: DataFrame, n: int, damping: float, tol: float,
-           max_iter: int, squarings: int) -> DataFrame:
+    ids = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    unsent = ids.withColumn("x", F.lit(0.0)).checkpoint()
+    n = unsent.count()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    matrix = edges.join(out_weight, "src").select(
-        "src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("a")
-    ).checkpoint()
-    offset = vertices.select("id", F.lit(1.0 / n).alias("x")).checkpoint()
-    steps = 1
-    for _ in range(squarings):
-        bounded = broadcast_if_bounded(matrix)
-        offset = _apply(offset, bounded, offset).checkpoint()
-        left = matrix.select("src", F.col("dst").alias("_mid"), F.col("a").alias("_a1"))
-        right = matrix.select(F.col("src").alias("_mid"), "dst", F.col("a").alias("_a2"))
-        matrix = (
-            left.join(right, "_mid").groupBy("src", "dst").agg(F.sum(F.col("_a1") * F.col("_a2")).alias("a"))
-        ).checkpoint()
-        steps *= 2
+    matrix = edges.join(out_weight, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_W")).alias("a")).checkpoint()
     operator = broadcast_if_bounded(matrix)
-    values = offset
-    for _ in range(0, max_iter, steps):
-        previous = values
-        values = _apply(values, operator, offset).checkpoint()
-        change = (
-            values.join(previous.select("id", F.col("x").alias("_old")), "id")
-            .agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("delta"))
-            .first()["delta"]
-        )
-        if change is not None and change < tol:
-            return values
-    raise RuntimeError(f"PageRank has not converged to {tol} after {max_iter} steps; raise max_iter or tol")
+    sent, total = unsent, 0.0
+    for _ in range(max_iter):
+        if n == 0:
+            break
+        ranks = sent.select(F.col("id").alias("src"), (F.col("x") + (1 - total) / n).alias("r"))
+        moved = ranks.join(operator, "src").select(F.col("dst").alias("id"), (F.col("r") * F.col("a")).alias("x"))
+        before, sent = sent, unsent.unionByName(moved).groupBy("id").agg(F.sum("x").alias("x")).checkpoint()
+        both = sent.join(before.withColumnRenamed("x", "_old"), "id")
+        total, change = both.agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("_old")))).first()
+        if change < tol:
+            break
+    else:
+        raise RuntimeError(f"PageRank has not converged to {tol} after {max_iter} steps; raise max_iter or tol")
+    return sent.select("id", (F.col("x") + (1 - total) / max(n, 1)).alias("rank"))
