@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from taxilake.codes import UNKNOWN, VENDOR_LABELS
 from taxilake.functions.decode import decode_code
-from taxilake.functions.time import instant_micros, ntz_micros, year_month
+from taxilake.functions.time import instant_micros, ntz, ntz_micros, year_month
 from taxilake.schemas import DROPOFF, EXPECTED_TRIP_TYPES, PICKUP, SOURCE_FILE, ZONE_KEY
 
 _MAX_MICROS = 2**63 - 1
@@ -224,6 +224,27 @@ CHARGES = [
 ]
 
 
+def with_fault_reasons(trips: DataFrame, earliest: str = "2025-04-01", latest: str = "2026-01-01", most_miles: float = 1000.0) -> DataFrame:
+    """``trips`` with ``reasons``, an array of what is wrong with each row; empty for a clean one.
+
+    Pickups should lie from ``earliest`` to before ``latest``. Of rows that are equal in every column, all but one are
+    repeats. Equal rows are counted before they are shuffled, so a row repeated very often costs no more than others.
+    """
+    charged = sum((F.col(c) for c in CHARGES[1:]), F.col(CHARGES[0]))
+    checks = {
+        "missing time": F.col(PICKUP).isNull() | F.col(DROPOFF).isNull(),
+        "impossible date": (F.col(PICKUP) < ntz(earliest)) | (F.col(PICKUP) >= ntz(latest)),
+        "negative duration": F.col(DROPOFF) < F.col(PICKUP),
+        "absurd distance": (F.col("trip_distance") < 0) | (F.col("trip_distance") > most_miles),
+        "charge mismatch": F.abs(F.col("total_amount") - charged) >= 0.005,
+        "repeat": F.col("_copy") > 1,
+    }
+    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies.select(*trips.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"))
+    reasons = F.array_compact(F.array(*(F.when(check, reason) for reason, check in checks.items())))
+    return copies.select(*trips.columns, reasons.alias("reasons"))
+
+
 def vendor_data_quality(trips: DataFrame, most_miles: float = 1000.0) -> DataFrame:
     """Per vendor label and pickup month, the shares of trips with a negative duration, an
     absurd distance, charges that do not add up to the total, or any of these.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taxilake.codes import PAYMENT_LABELS_MONTHLY, UNKNOWN, VENDOR_LABELS
 from taxilake.functions.decode import decode_code
-from taxilake.functions.exact import exact_sum
+from taxilake.functions.exact import cents, exact_sum
 from taxilake.functions.time import hour_start, ntz, pickup_date, to_date_value, year_month
 from taxilake.schemas import PICKUP
 
@@ -248,3 +248,18 @@ def rolling_7day_revenue(
     return per_day.join(rolling, "pickup_date").select(
         "pickup_date", "trips", "revenue", "trips_7d", "revenue_7d"
     )
+
+
+def revenue_subtotals(enriched: DataFrame, dimensions: tuple[str, ...] = ("vendor", "pu_borough", "payment_type", "year_month")) -> DataFrame:
+    """Trips and revenue for every subset of ``dimensions``, from all of them to none.
+
+    ``grouped_by`` names the subset, which tells a NULL in the data from a subtotal. Trips are summed once by all
+    dimensions; the subtotals come from those few rows.
+    """
+    trips = enriched.withColumn("year_month", year_month(PICKUP))
+    finest = trips.groupBy(*dimensions).agg(F.count(F.lit(1)).alias("trips"), F.sum(cents("total_amount")).alias("cents"))
+    names = F.array_compact(F.array(*(F.when(F.grouping(c) == 0, c) for c in dimensions)))
+    totals = finest.cube(*dimensions).agg(
+        F.array_join(names, ",").alias("grouped_by"), F.sum("trips").alias("trips"), (F.sum("cents") / 100).alias("total_revenue")
+    )
+    return totals.select("grouped_by", *dimensions, "trips", "total_revenue")

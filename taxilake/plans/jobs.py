@@ -101,9 +101,19 @@ def layer_count_reconciliation_query(spark: SparkSession, folder: str) -> DataFr
     return L.layer_month_counts(_backfill(spark, folder, "reconcile", with_export=True))
 
 
+def trip_revenue_subtotals_query(spark: SparkSession, folder: str) -> DataFrame:
+    return L.revenue_subtotals(_backfill(spark, folder, "subtotals", with_export=False))
+
+
 # ---------------------------------------------------------------- landing and ingestion
 
 
+def quarantine_bad_trips_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed trips with something wrong, and what it is."""
+    p, _ = new_pipeline(spark, "quarantine")
+    return L.split_faulty_trips(p, read_landed_trips(spark, folder))
+
+
 def validate_landing_schema_query(spark: SparkSession, folder: str) -> DataFrame:
     listing = read_named_table(spark, folder, "landing_listing")
     return quality.landing_schema_report(listing, read_landed_trips(spark, folder))

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from taxilake.codes import MONTHLY
 from taxilake.functions.time import month_start, pickup_date, year_month
-from taxilake.operators import cleanse, enrich, quality, summary
+from taxilake.operators import cleanse, enrich, quality, reports, summary
 from taxilake.plans.zones import DIMENSION, load_zone_dimension, update_zone_dimension
-from taxilake.schemas import PICKUP, PROCESSED, SOURCE_FILE
+from taxilake.schemas import PARTITION_MONTH, PICKUP
 from taxilake.sinks import export as exporting
-from taxilake.sinks.layers import Lakehouse, is_inside, table_location
+from taxilake.sinks.layers import NULL_FOLDER, Lakehouse, is_inside, table_location
 from taxilake.sources import layouts
 from taxilake.sources import trips as landed
 
@@ -30,6 +30,10 @@ BRONZE = ("bronze", "yellow_trips_raw")
 CLEANSED = ("silver", "yellow_trips_cleansed")
 ENRICHED = ("silver", "yellow_trips_enriched")
 GOLD = ("gold", "daily_trip_summary")
+CHECKED = ("silver", "checked_trips")
+CLEAN = ("silver", "clean_trips")
+QUARANTINE = ("silver", "quarantined_trips")
+SUBTOTALS = ("gold", "revenue_subtotals")
 EXPORT_TABLE = "export.yellow_trips_export"
 
 
@@ -177,6 +181,24 @@ def ingest_month_range(p: Pipeline, landed_rows: DataFrame, year: int, months, l
     return p.read(BRONZE)
 
 
+# ---------------------------------------------------------------- clean and faulty trips
+
+
+def split_faulty_trips(p: Pipeline, landed_rows: DataFrame, **limits) -> DataFrame:
+    """Write trips without a fault and trips with one, and why, to a table each; returns the faulty ones."""
+    p.lake.overwrite(quality.with_fault_reasons(landed_rows, **limits), *CHECKED)
+    checked = p.read(CHECKED)
+    p.lake.overwrite(checked.where("size(reasons) = 0").drop("reasons"), *CLEAN)
+    p.lake.overwrite(checked.where("size(reasons) > 0"), *QUARANTINE)
+    return p.read(QUARANTINE)
+
+
+def revenue_subtotals(p: Pipeline) -> DataFrame:
+    """Trips and revenue of the enriched layer by vendor, borough, payment and month with all subtotals, as a gold table."""
+    p.lake.replace_table(reports.revenue_subtotals(p.read(ENRICHED)), *SUBTOTALS)
+    return p.read(SUBTOTALS)
+
+
 # ---------------------------------------------------------------- gold upsert
 
 
@@ -268,6 +290,13 @@ def seed_dimension_from(p: Pipeline, dimension: DataFrame) -> None:
     p.lake.replace_table(dimension, *DIMENSION)
 
 
+def month_counts(p: Pipeline, layer: tuple[str, str]) -> DataFrame:
+    """``year_month`` and ``total_records`` of a layer with one row per trip, from the footers of its files alone."""
+    month = F.regexp_extract("path", f"{PARTITION_MONTH}=([^/]+)/", 1)
+    files = layouts.file_footers(p.spark, f"{p.lake.location(*layer)}/*/*.parquet").where("rows > 0")
+    return files.groupBy(F.nullif(month, F.lit(NULL_FOLDER)).alias("year_month")).agg(F.sum("rows").alias("total_records"))
+
+
 def layer_month_counts(p: Pipeline) -> DataFrame:
     """Rows per pickup month in every layer (gold sums its trip counts; the export
     counts its stored months)."""
@@ -277,10 +306,9 @@ def layer_month_counts(p: Pipeline) -> DataFrame:
         )
 
     ones = F.count(F.lit(1))
+    by_trip = {"bronze": BRONZE, "cleansed": CLEANSED, "enriched": ENRICHED}
     parts = [
-        counts(p.read(BRONZE), "bronze", year_month(PICKUP), ones),
-        counts(p.read(CLEANSED), "cleansed", year_month(PICKUP), ones),
-        counts(p.read(ENRICHED), "enriched", year_month(PICKUP), ones),
+        *(month_counts(p, layer).select(F.lit(name).alias("layer"), "year_month", "total_records") for name, layer in by_trip.items()),
         counts(p.read(GOLD), "gold", year_month("pickup_date"), F.sum("total_trips")),
         counts(p.export(), "export", F.col("year_month"), ones),
     ]

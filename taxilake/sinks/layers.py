@@ -153,13 +153,18 @@ class Lakehouse:
         """Replace a small unpartitioned table (the zone dimension) in one write.
 
         The new rows go to a fresh version folder and the table is then pointed at
-        it, so a plan that reads the current version can produce the next one; a
-        failed write leaves the table as it was.
+        it in one catalog step, so a plan that reads the current version can produce the next
+        one, and a job that ends at any point leaves a readable table.
         """
         self.ensure_database(layer)
         folder = f"{self.location(layer, table)}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
         name = self.name(layer, table)
+        stored = self.spark.read.parquet(folder).schema
+        if is_inside(self.spark, table_location(self.spark, name), self.location(layer, table)) and self.spark.table(name).schema == stored:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(name)
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(name, path=folder, source="parquet")
 

@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -30,6 +31,8 @@ def _normalize(frame: pd.DataFrame) -> pd.DataFrame:
 def _cell(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
