@@ -189,7 +189,8 @@ def kept_text(lines: list[bytes], keep: bytes | None) -> tuple[bytes, int]:
 def drop_repeated_lines(docs: DataFrame, least_documents: int = 10, least_length: int = 1) -> DataFrame:
     """``docs`` (doc_id, text and others) without the lines that many documents share.
 
-    Adds ``n_lines`` (before) and ``n_dropped``. A text whose lines all go becomes empty.
+    Adds ``n_lines`` (before) and ``n_dropped``, except where ``docs`` has a column of that name, which stays as
+    it is. A text whose lines all go becomes empty.
     """
     bitmaps = keep_bitmaps(docs.select(document_key().alias("doc"), "text"), least_documents, least_length)
 
@@ -208,11 +209,12 @@ def drop_repeated_lines(docs: DataFrame, least_documents: int = 10, least_length
             )
 
     others = [c for c in docs.columns if c != "text"]
+    added = [c for c in ("n_lines", "n_dropped") if c not in docs.columns]
     rest = docs.select(F.struct(*others).alias("row"), document_key().alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     joined = rest.join(bitmaps, "doc", "left").select("row", "body", "keep")
     kind = joined.schema["row"].dataType.simpleString()
     result = joined.mapInArrow(apply, f"row {kind}, text string, n_lines long, n_dropped long")
-    return result.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns), "n_lines", "n_dropped")
+    return result.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns), *added)
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
