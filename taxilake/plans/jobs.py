@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from taxilake.operators import quality, reports
 from taxilake.operators.cleanse import cleanse_backfill
-from taxilake.operators.summary import daily_summary, daily_summary_rounded
+from taxilake.operators.summary import daily_summary_rounded
 from taxilake.plans import defaults as d
 from taxilake.plans import layers as L
-from taxilake.plans import loads, monthly, recovery
+from taxilake.plans import gold, loads, monthly, recovery
 from taxilake.plans.zones import land_zone_lookup
 from taxilake.schemas import PROCESSED, SOURCE_FILE
 from taxilake.session import run_folder
@@ -179,13 +179,12 @@ def ingest_new_files_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_upsert_changed_days_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after new files have landed: only the days they touch are summarised anew."""
     p = _loaded_state(spark, folder, "gold-upsert")
-    p.lake.overwrite(daily_summary(p.read(L.BRONZE)), *L.GOLD, month_of="pickup_date")
+    gold.refresh_gold(p)
     listing = read_named_table(spark, folder, "landing_listing")
-    rows, any_new = loads.ingest_new_files(p, read_landed_trips(spark, folder), listing, d.LOAD_TIME)
-    if any_new:
-        L.upsert_gold_days(p, rows)
-    return p.read(L.GOLD)
+    loads.ingest_new_files(p, read_landed_trips(spark, folder), listing, d.LOAD_TIME)
+    return gold.refresh_gold(p)
 
 
 # ---------------------------------------------------------------- monthly increment

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.codes import MONTHLY
-from taxilake.functions.time import month_start, pickup_date, year_month
+from taxilake.functions.time import month_start, year_month
 from taxilake.operators import cleanse, enrich, quality, reports, summary
 from taxilake.plans.zones import DIMENSION, load_zone_dimension, update_zone_dimension
 from taxilake.schemas import PARTITION_MONTH, PICKUP
@@ -199,36 +199,6 @@ def revenue_subtotals(p: Pipeline) -> DataFrame:
     return p.read(SUBTOTALS)
 
 
-# ---------------------------------------------------------------- gold upsert
-
-
-def upsert_gold_days(p: Pipeline, new_rows: DataFrame) -> DataFrame:
-    """Recompute the gold days the new rows touch over all of bronze, and replace
-    just those days; every other day keeps its row.
-
-    Only the months holding a touched day are read from bronze (partition pruning)
-    and rewritten in gold.
-    """
-    touched = new_rows.select(pickup_date(PICKUP).alias("pickup_date")).distinct()
-    touched_months = [r[0] for r in touched.select(year_month("pickup_date")).distinct().collect()]
-    bronze = p.lake.spark.table(p.lake.name(*BRONZE))
-    known = [m for m in touched_months if m is not None]
-    cond = F.col("pickup_month").isin(known)
-    if None in touched_months:
-        cond = cond | F.col("pickup_month").isNull()
-    affected = bronze.where(cond).drop("pickup_month")
-    recomputed = summary.daily_summary(
-        affected.join(touched, pickup_date(PICKUP).eqNullSafe(touched["pickup_date"]), "left_semi")
-    )
-    gold = p.read(GOLD)
-    gold_cond = year_month("pickup_date").isin(known)
-    if None in touched_months:
-        gold_cond = gold_cond | F.col("pickup_date").isNull()
-    kept = gold.where(gold_cond).join(touched, gold["pickup_date"].eqNullSafe(touched["pickup_date"]), "left_anti")
-    p.lake.replace_months(kept.unionByName(recomputed), *GOLD, month_of="pickup_date")
-    return p.read(GOLD)
-
-
 # ---------------------------------------------------------------- maintenance
 
 

@@ -57,7 +57,7 @@ class Lakehouse:
         name is pointed here first, so a write that follows adds to what is there.
         """
         name, location = self.name(layer, table), self.location(layer, table)
-        if is_inside(self.spark, table_location(self.spark, name), location):
+        if self.holds(layer, table):
             return True
         if not has_entries(self.spark, f"{location}/{PARTITION_MONTH}=*"):
             return False
@@ -67,6 +67,10 @@ class Lakehouse:
         self.spark.catalog.recoverPartitions(name)
         return True
 
+    def holds(self, layer: str, table: str) -> bool:
+        """Whether the catalog's table of this name lies in this lakehouse."""
+        return is_inside(self.spark, table_location(self.spark, self.name(layer, table)), self.location(layer, table))
+
     # ------------------------------------------------------------ writes
 
     @staticmethod
@@ -161,7 +165,7 @@ class Lakehouse:
         df.write.mode("errorifexists").parquet(folder)
         name = self.name(layer, table)
         stored = self.spark.read.parquet(folder).schema
-        if is_inside(self.spark, table_location(self.spark, name), self.location(layer, table)) and self.spark.table(name).schema == stored:
+        if self.holds(layer, table) and self.spark.table(name).schema == stored:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
             self.spark.catalog.refreshTable(name)
             return
