@@ -23,6 +23,7 @@ for their id. An empty table gives no rows. Extra columns are ignored.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,21 +56,45 @@ def segments(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, n
     return groups[place[start]].view(np.int64), content.view(np.int64), start, count
 
 
-def segment_rows(docs: DataFrame, window: int) -> DataFrame:
-    """A row per segment of every text."""
+def part_of(bounds: list[tuple[int, int, int]], anchor: np.ndarray, content: np.ndarray, doc: int) -> np.ndarray:
+    """The range that each segment of a document falls into, by anchor, content and document."""
+    anchors = np.array([bound[0] for bound in bounds], np.int64)
+    part, above = np.searchsorted(anchors, anchor, "left"), np.searchsorted(anchors, anchor, "right")
+    for k in np.flatnonzero(above > part).tolist():
+        part[k] = bisect_right(bounds, (int(anchor[k]), int(content[k]), doc), int(part[k]), int(above[k]))
+    return part
+
+
+def range_bounds(docs: DataFrame, window: int, parts: int, sampled: int = 2000) -> list[tuple[int, int, int]]:
+    """Bounds of ``parts`` ranges with about as many segments each, from some ``sampled`` documents.
+
+    They only decide which task gets a segment, so the sample changes no result.
+    """
+    apart = max(1, docs.count() // sampled)
+    some = docs.where(F.pmod(F.xxhash64("doc"), F.lit(apart)) == 0)
+    found = segment_rows(some, window).select("anchor", "content", "doc")
+    thin = max(1, found.count() // (200 * parts)) if parts > 1 else 1
+    rows = sorted(map(tuple, found.where(F.pmod(F.xxhash64("content", "doc"), F.lit(thin)) == 0).collect()))
+    return [rows[k * len(rows) // parts] for k in range(1, parts)] if rows else []
+
+
+def segment_rows(docs: DataFrame, window: int, bounds: list[tuple[int, int, int]] | None = None) -> DataFrame:
+    """A row per segment of every text, with the ``part`` that it falls into between ``bounds``."""
+
+    bounds = bounds or []
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             found: list[tuple] = []
             for doc, body in rows_of([part], "doc", "body"):
                 anchor, content, start, count = segments(word_hashes(body.split()), window)
-                found.append((anchor, content, np.full(len(start), doc, np.int64), start, count))
+                found.append((anchor, content, np.full(len(start), doc, np.int64), start, count, part_of(bounds, anchor, content, doc)))
             if found:
                 columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int8())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=SEGMENT)
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int8(), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[*SEGMENT, "part"])
 
-    return docs.mapInArrow(cut, "anchor long, content long, doc long, start int, windows byte")
+    return docs.mapInArrow(cut, "anchor long, content long, doc long, start int, windows byte, part int")
 
 
 def settle(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +179,9 @@ def index_shard(window: int):
     return search
 
 
-def settled_segments(rows: DataFrame, name: str) -> DataFrame:
-    """The segments that ``settle`` passes on, saved under ``name``."""
-    order = ("anchor", "content", "doc")
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def settled_segments(ranges: DataFrame, name: str) -> DataFrame:
+    """The segments that ``settle`` passes on, saved under ``name``. Each partition of ``ranges`` is a range of segments."""
+    ordered = ranges.select(*SEGMENT).sortWithinPartitions("anchor", "content", "doc")
     return saved(ordered.mapInArrow(settle, "anchor long, content long, doc long, start int, windows byte, known boolean"), name)
 
 
@@ -186,12 +210,16 @@ def single_windows(docs: DataFrame, rows: DataFrame, window: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, shard_size: int = 100_000) -> DataFrame:
     """``doc``, ``start`` and ``windows``: runs of windows that also start in an earlier document."""
-    settled = settled_segments(segment_rows(docs, window), "segments")
+    # Sorting by range would cut all texts twice, once just to see how the segments spread.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = segment_rows(docs, window, range_bounds(docs, window, parts))
+    settled = settled_segments(rows.repartitionById(parts, "part"), "segments")
     unsure = settled.where("not known")
     crowded = [r.anchor for r in unsure.groupBy("anchor").count().where(F.col("count") > shard_size).collect()]
     if crowded:
         apart = F.col("anchor").isin(crowded)
-        windows = settled_segments(single_windows(docs, unsure.where(apart), window), "windows")
+        windows = single_windows(docs, unsure.where(apart), window).repartitionByRange("anchor", "content", "doc")
+        windows = settled_segments(windows, "windows")
         settled = settled.where(F.col("known") | ~apart).unionByName(windows)
         unsure = settled.where("not known")
     shards = max(1, -(-unsure.count() // shard_size))
