@@ -29,9 +29,17 @@ PAGES_AT_ONCE = 500
 
 
 def train_labeller(pages: DataFrame, sample: int = SAMPLE) -> BlockLabeller:
-    """A labeller fitted to ``sample`` pages, chosen by a hash of their address."""
-    chosen = pages.where("html is not null").orderBy(F.xxhash64("url", "page_id"), "page_id").limit(sample)
-    laid = training_pages([r.html for r in chosen.select("html").collect()])
+    """A labeller fitted to ``sample`` pages, chosen by a hash of their address.
+
+    Addresses are chosen first, so only the chosen pages leave the tasks. Repeated pages count once.
+    """
+    written = pages.where("html is not null").select("page_id", "url", "html")
+    place = F.xxhash64("url", "page_id").alias("place")
+    chosen = written.select("page_id", "url", place).distinct().orderBy("place", "page_id").limit(sample)
+    chosen = chosen.select(F.col("page_id").alias("id"), F.col("url").alias("address"), "place")
+    same = F.col("page_id").eqNullSafe(F.col("id")) & F.col("url").eqNullSafe(F.col("address"))
+    found = written.join(F.broadcast(chosen), same).groupBy("place", "id", "address").agg(F.min("html").alias("html"))
+    laid = training_pages([r.html for r in found.orderBy("place", "id").collect()])
     return BlockLabeller(WIDTH).fit([features(b) for b, _ in laid], [np.array(y, np.float32) for _, y in laid])
 
 
