@@ -3,13 +3,15 @@ checks, dimension integrity and the zone change log."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilake.codes import UNKNOWN, VENDOR_LABELS
 from taxilake.functions.decode import decode_code
-from taxilake.functions.time import instant_micros, ntz, ntz_micros, year_month
+from taxilake.functions.time import instant_micros, ntz, ntz_micros, pickup_date, year_month
 from taxilake.schemas import DROPOFF, EXPECTED_TRIP_TYPES, PICKUP, SOURCE_FILE, ZONE_KEY
 
 _MAX_MICROS = 2**63 - 1
@@ -284,3 +286,28 @@ def trip_speed_outliers(trips: DataFrame, most_mph: float = 100.0) -> DataFrame:
         SOURCE_FILE, "VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", speed.alias("speed_mph")
     )
     return outliers.join(per_file, SOURCE_FILE)
+
+
+def daily_volume_alerts(trips: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Each vendor's trips per date from ``start`` to before ``end``, against the same weekday of the four weeks before.
+
+    ``expected_trips`` is the median of those four dates (NULL in the first four weeks). ``alert`` is
+    'low' below half of it and 'high' above twice as many. Dates without trips count as zero, and a
+    NULL vendor is one of its own. Only one row per vendor and date is left when dates are compared.
+    """
+    per_day = (
+        trips.where((F.col(PICKUP) >= ntz(start)) & (F.col(PICKUP) < ntz(end)))
+        .groupBy("VendorID", pickup_date(PICKUP).alias("pickup_date"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    # Every vendor gets a row without trips for each date, to be added to what the date has.
+    dates = F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1)))
+    no_trips = per_day.select("VendorID").distinct().select("VendorID", F.explode(dates).alias("pickup_date"), F.lit(0).cast("long").alias("trips"))
+    series = per_day.unionByName(no_trips).groupBy("VendorID", "pickup_date").agg(F.sum("trips").alias("trips"))
+
+    in_order = Window.partitionBy("VendorID").orderBy("pickup_date")
+    before = F.sort_array(F.array(*(F.lag("trips", 7 * week).over(in_order) for week in (1, 2, 3, 4))))
+    full = F.lag("trips", 28).over(in_order).isNotNull()
+    expected = F.when(full, (before[1] + before[2]) / 2)
+    alert = F.when(F.col("trips") < F.col("expected_trips") / 2, "low").when(F.col("trips") > 2 * F.col("expected_trips"), "high")
+    return series.withColumn("expected_trips", expected).withColumn("alert", alert)

@@ -102,3 +102,37 @@ def peak_trips_under_way(trips: DataFrame, longest_hours: int = 24) -> DataFrame
     return running.groupBy("trip_date").agg(best.alias("best")).select(
         "trip_date", F.col("best.trips").alias("peak_trips"), F.col("best.moment").alias("peak_time")
     )
+
+
+def _joined_runs(parts: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Join parts (first, last, trips) of the same keys that follow each other within ``gap`` microseconds."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    begins = F.when(F.col("first") - F.lag("last").over(in_order) <= gap, 0).otherwise(1)
+    return (
+        parts.withColumn("_begins", begins)
+        .withColumn("_run", F.sum("_begins").over(in_order))
+        .groupBy(*keys, "_run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trips").alias("trips"))
+        .drop("_run")
+    )
+
+
+def shareable_trips_by_route(trips: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per pickup and drop-off zone, the trips and how many pairs of them could have shared a cab.
+
+    Two trips can share one if their pickups are at most ``minutes`` apart. Where each pickup of a
+    run follows the one before within that time, neighbours pair up and at most one trip is left
+    over. Runs are found per date first, so a busy route is spread over its dates; what is left of
+    a date is at most one run per gap, and runs that cross midnight are joined then. Equal rows
+    are one trip.
+    """
+    route, gap = ["PULocationID", "DOLocationID"], minutes * 60_000_000
+    moments = (
+        trips.dropna(subset=[*route, PICKUP])
+        .distinct()
+        .groupBy(*route, PICKUP)
+        .agg(F.count(F.lit(1)).alias("trips"))
+        .select(*route, pickup_date(PICKUP).alias("_date"), ntz_micros(PICKUP).alias("first"), ntz_micros(PICKUP).alias("last"), "trips")
+    )
+    runs = _joined_runs(_joined_runs(moments, [*route, "_date"], gap).drop("_date"), route, gap)
+    return runs.groupBy(*route).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_rides"))

@@ -12,7 +12,7 @@ from taxilake.operators.cleanse import cleanse_backfill
 from taxilake.operators.summary import daily_summary_rounded
 from taxilake.plans import defaults as d
 from taxilake.plans import layers as L
-from taxilake.plans import gold, loads, monthly, recovery
+from taxilake.plans import gold, loads, monthly, recovery, renaming
 from taxilake.plans.zones import land_zone_lookup
 from taxilake.schemas import PROCESSED, SOURCE_FILE
 from taxilake.session import run_folder
@@ -105,6 +105,13 @@ def trip_revenue_subtotals_query(spark: SparkSession, folder: str) -> DataFrame:
     return L.revenue_subtotals(_backfill(spark, folder, "subtotals", with_export=False))
 
 
+def refresh_enriched_zones_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfilled trips whose zone names a later lookup changes, as they are once it is applied."""
+    p = _backfill(spark, folder, "refresh-zones", with_export=True)
+    lookup = snapshot_as_dimension_input(zone_snapshot(read_snapshots(spark, folder), d.UPDATE_SNAPSHOT))
+    return renaming.refresh_zone_names(p, lookup)
+
+
 # ---------------------------------------------------------------- landing and ingestion
 
 

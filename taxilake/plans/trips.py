@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taxilake.codes import BACKFILL, MONTHLY
 from taxilake.functions.decode import decode_trip_codes
 from taxilake.functions.exact import exact_sum
+from taxilake.functions.time import next_month
 from taxilake.operators import approx, cleanse, enrich, graph, quality, reports, sample, summary, trip_patterns
 from taxilake.operators.dimension import seed_versions
 from taxilake.plans import defaults as d
@@ -161,6 +162,15 @@ def peak_trips_under_way_query(spark: SparkSession, folder: str) -> DataFrame:
     return trip_patterns.peak_trips_under_way(_trips(spark, folder))
 
 
+def shareable_trips_by_route_query(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_patterns.shareable_trips_by_route(_trips(spark, folder))
+
+
+def daily_volume_alerts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from May to November whose number of trips is unusual for the vendor and weekday."""
+    return quality.daily_volume_alerts(_trips(spark, folder), d.BACKFILL_START, next_month(d.PROCESSING_MONTH))
+
+
 # ---------------------------------------------------------------- enriched reports
 
 

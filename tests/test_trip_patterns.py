@@ -4,8 +4,8 @@ import datetime as dt
 
 import pytest
 
-from taxilake.operators.quality import trip_speed_outliers
-from taxilake.operators.trip_patterns import peak_trips_under_way, zone_pair_fare_per_mile
+from taxilake.operators.quality import daily_volume_alerts, trip_speed_outliers
+from taxilake.operators.trip_patterns import peak_trips_under_way, shareable_trips_by_route, zone_pair_fare_per_mile
 from taxilake.sinks.files import append_csv, read_csv_folder
 from taxilake.sources.zones import NULL_MARKER
 
@@ -48,3 +48,21 @@ def test_csv_folder_keeps_every_value(spark, tmp_path):
         append_csv(rows, str(tmp_path / "out"), null_value=NULL_MARKER)
     back = read_csv_folder(spark, str(tmp_path / "out"), rows.schema, NULL_MARKER).collect()
     assert sorted(back, key=lambda r: r.n) == [r for r in rows.collect() for _ in range(2)]
+
+
+@pytest.mark.parametrize("pickups, shared", [([0, 4, 8, 20], 1), ([0, 4, 8, 12, 20], 2), ([1438, 1442], 1), ([1430, 1436, 1442], 0), ([1435, 1440, 2880], 1), ([3, 3, 3], 1)])
+def test_neighbours_within_five_minutes_share_a_cab(spark, pickups, shared):
+    rows = [(1, 2, after(m), i) for i, m in enumerate(pickups)]
+    trips = spark.createDataFrame([*rows, rows[0]], "PULocationID int, DOLocationID int, tpep_pickup_datetime timestamp_ntz, n int")
+    assert [tuple(r) for r in shareable_trips_by_route(trips).collect()] == [(1, 2, len(pickups), shared)]
+
+
+@pytest.mark.parametrize("trips, alert", [(5, "low"), (22, None), (23, "high")])
+def test_days_are_compared_with_their_weekday(spark, trips, alert):
+    counts = {0: 14, 7: 0, 14: 12, 21: 10, 28: trips}
+    rows = [(None, after(1440 * day + 60)) for day, n in counts.items() for _ in range(n)]
+    found = daily_volume_alerts(spark.createDataFrame(rows, "VendorID int, tpep_pickup_datetime timestamp_ntz"), NIGHT.date(), after(1440 * 30).date())
+    days = {r.pickup_date: r for r in found.collect()}
+    assert len(days) == 30
+    assert days[after(1440 * 28).date()][2:] == (trips, 11.0, alert)
+    assert days[after(1440 * 27).date()][2:] == (0, None, None)
