@@ -66,7 +66,7 @@ def refresh_zone_names(p: Pipeline, lookup: DataFrame) -> DataFrame:
     months = [r[0] for r in renamed.select(F.coalesce(year_month(), F.lit(NULL_FOLDER))).distinct().collect()]
     if months:
         check_same_trips(p, months)
-        p.lake.replace_months(enrich_trips(p.lake.read_months(*CLEANSED, months), current), *ENRICHED)
+        p.lake.replace_months(enrich_trips(p.lake.read_months(*CLEANSED, months), current), *ENRICHED, reads_table=False)
         if is_inside(p.spark, table_location(p.spark, p.export_table), p.export_path):
             exporting.replace_export_months(p.spark, p.lake.read_months(*ENRICHED, months), p.export_table, months)
     p.lake.replace_table(current, *NAMES)
