@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from taxilake.sources.zones import CSV_OPTIONS, NULL_MARKER, mark_texts, unmark_texts
 
+# Texts may hold line breaks, so a CSV file is read whole by one task; this keeps each near 200 MB.
+ROWS_PER_CSV_FILE = 1_000_000
 EXACT_CSV = CSV_OPTIONS | {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -21,7 +23,8 @@ def append_csv(rows: DataFrame, path: str, header: bool = True, null_value: str
     back with its column names. Text and microseconds survive a round trip; NULL stays apart
     from empty text only with a ``null_value`` of its own."""
     rows = mark_texts(rows) if null_value == NULL_MARKER else rows
-    rows.write.mode("append").options(**EXACT_CSV, nullValue=null_value).option("header", str(header).lower()).csv(path)
+    writer = rows.write.mode("append").options(**EXACT_CSV, nullValue=null_value, maxRecordsPerFile=ROWS_PER_CSV_FILE)
+    writer.option("header", str(header).lower()).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType, null_value: str = "") -> DataFrame:

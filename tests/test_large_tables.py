@@ -41,3 +41,12 @@ def test_export_files_are_compressed(spark):
     assert written and all(name.endswith(".json.gz") for name in written)
     back = export.read_export_folder(spark, path, export.export_schema(rows.schema)).select(*rows.columns)
     assert back.exceptAll(rows).isEmpty() and back.count() == 40
+
+
+def test_csv_files_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_CSV_FILE", 10)
+    path, rows = run_folder(spark, "test-cut"), trips(spark, 25).coalesce(1)
+    files.append_csv(rows, path)
+    assert len(list(Path(path).glob("part-*"))) == 3
+    back = files.read_csv_folder(spark, path, rows.schema)
+    assert back.count() == 25 and back.exceptAll(rows).isEmpty()
