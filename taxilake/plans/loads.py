@@ -51,6 +51,12 @@ def recorded_rows(p: Pipeline) -> DataFrame:
     return _kept(p, "record", RECORD).join(there.select("data_file"), "data_file", "left_semi")
 
 
+def without_rows(files: DataFrame, trips: DataFrame) -> DataFrame:
+    """Those of ``files`` (source_file) that ``trips`` has no rows of. Trips are reduced to their files first, so the
+    join stays small even where all of it runs in one task."""
+    return files.join(trips.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
+
+
 def note_empty_loads(p: Pipeline, loads: DataFrame, dropped: bool = False) -> None:
     """Note loads (source_file, processed_timestamp) of landed files without rows, or that such loads no longer count."""
     append_parquet(loads.select(*LOAD, F.lit(dropped).alias("dropped")).coalesce(1), f"{p.lake.root}/loads/notes")
@@ -129,7 +135,7 @@ def repair_loads(p: Pipeline, landed_rows: DataFrame, listing: DataFrame, run_ti
     if not to_load.isEmpty():
         rows = rows_of_files(landed_rows, to_load, SOURCE_FILE)
         p.lake.append(cleanse.stamp_processed_time(rows, run_time), *BRONZE)
-        empty = to_load.join(landed_rows.select(SOURCE_FILE), SOURCE_FILE, "left_anti")
+        empty = without_rows(to_load, landed_rows)
         note_empty_loads(p, empty.select(SOURCE_FILE, cleanse.load_time_literal(run_time).alias(PROCESSED)))
 
     landed = plan.where("action != 'gone'").select(SOURCE_FILE)

@@ -50,3 +50,10 @@ def test_csv_files_are_cut(spark, monkeypatch):
     assert len(list(Path(path).glob("part-*"))) == 3
     back = files.read_csv_folder(spark, path, rows.schema)
     assert back.count() == 25 and back.exceptAll(rows).isEmpty()
+
+
+def test_files_without_rows_are_found_from_few_rows(spark):
+    listed = spark.createDataFrame([("a",), ("b",), ("b",)], f"{SOURCE_FILE} string")
+    empty = loads.without_rows(listed, trips(spark, 30))
+    assert [r[0] for r in empty.collect()] == ["b", "b"]
+    assert "Aggregate" in empty._jdf.queryExecution().optimizedPlan().toString()
