@@ -57,3 +57,13 @@ def test_files_without_rows_are_found_from_few_rows(spark):
     empty = loads.without_rows(listed, trips(spark, 30))
     assert [r[0] for r in empty.collect()] == ["b", "b"]
     assert "Aggregate" in empty._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize(("files_per_batch", "batches"), [(None, 1), (1, 3)])
+def test_small_files_share_a_batch(spark, files_per_batch, batches):
+    root = run_folder(spark, "test-batches")
+    for i in range(3):
+        trips(spark, 5, fare_amount=float(i)).coalesce(1).write.parquet(f"{root}/in/{i}")
+    query = streams.stream_dedup(spark, f"{root}/in", f"{root}/out", f"{root}/chk", files_per_batch)
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == batches
+    assert spark.read.parquet(f"{root}/out").count() == 15
