@@ -67,3 +67,13 @@ def test_small_files_share_a_batch(spark, files_per_batch, batches):
     query = streams.stream_dedup(spark, f"{root}/in", f"{root}/out", f"{root}/chk", files_per_batch)
     assert sum(p.numInputRows > 0 for p in query.recentProgress) == batches
     assert spark.read.parquet(f"{root}/out").count() == 15
+
+
+@pytest.mark.parametrize("job", [streams.stream_daily_summary])
+def test_small_files_share_an_update(spark, job):
+    root = run_folder(spark, "test-updates")
+    for i in range(3):
+        trips(spark, 5, fare_amount=float(i), total_amount=1.0).coalesce(1).write.parquet(f"{root}/in/{i}")
+    query = job(spark, f"{root}/in", f"{root}/out", f"{root}/chk")
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
+    assert [r.total_revenue for r in streams.read_upserted(spark, f"{root}/out").collect()] == [3.0] * 5
