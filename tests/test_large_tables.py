@@ -69,7 +69,7 @@ def test_small_files_share_a_batch(spark, files_per_batch, batches):
     assert spark.read.parquet(f"{root}/out").count() == 15
 
 
-@pytest.mark.parametrize("job", [streams.stream_daily_summary])
+@pytest.mark.parametrize("job", [streams.stream_daily_summary, streams.stream_zone_hourly_counts])
 def test_small_files_share_an_update(spark, job):
     root = run_folder(spark, "test-updates")
     for i in range(3):
