@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from taxilake.functions.time import add_months, month_start, pickup_date
 from taxilake.operators import cleanse, enrich, summary
-from taxilake.plans.layers import BRONZE, CLEANSED, ENRICHED, GOLD, Pipeline, append_export, check_landed_schema
+from taxilake.plans.layers import BRONZE, CLEANSED, ENRICHED, GOLD, Pipeline, append_export, check_landed_schema, staged, store_batch
 from taxilake.schemas import PICKUP, SOURCE_FILE
 from taxilake.sinks.files import append_parquet
 from taxilake.sinks.layers import has_entries
@@ -57,7 +57,7 @@ class MonthlyRun:
 
     def _keep_and_append(self, stage: str, rows: DataFrame, layer: tuple[str, str]) -> None:
         path = f"{self.folder}/{self.month}/{stage}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
+        store_batch(rows, path)
         self.p.lake.append(self.p.spark.read.schema(rows.schema).parquet(path), *layer)
         self._note(stage, path)
 
@@ -128,9 +128,9 @@ def catch_up(p: Pipeline, root: str, run_date: dt.date, zones: DataFrame, load_t
         kind = "month date, files long, bronze_rows long, month_trips long, gold_days long, total_revenue double"
         return p.spark.createDataFrame([], kind)
     file_month = F.to_date(F.concat(F.regexp_extract(SOURCE_FILE, FILE_MONTH, 1), F.lit("-01")))
-    loaded = p.read(BRONZE).groupBy(file_month.alias("month")).agg(
-        F.count_distinct(SOURCE_FILE).alias("files"), F.count(F.lit(1)).alias("bronze_rows")
-    )
+    # Stored, so that the months of file names are worked out once per file and not once per trip.
+    files = staged(p, p.read(BRONZE).groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows")), "loaded-files")
+    loaded = files.groupBy(file_month.alias("month")).agg(F.count(SOURCE_FILE).alias("files"), F.sum("rows").alias("bronze_rows"))
     return reduce(DataFrame.unionByName, added).join(loaded, "month").select(
         "month", "files", "bronze_rows", "month_trips", "gold_days", "total_revenue"
     )

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from taxilake.plans import loads
+from taxilake.plans.layers import store_batch
 from taxilake.schemas import LANDED_TRIP_SCHEMA, PICKUP, SOURCE_FILE
 from taxilake.session import run_folder
 from taxilake.sinks import export, files
@@ -33,6 +34,15 @@ def test_months_are_written_without_a_sort(spark):
     assert sorted(lake.months("bronze", "trips")) == ["2025-05", "2025-06", "2025-07"]
 
 
+def test_large_files_among_small_ones_are_shared_out(spark):
+    root = run_folder(spark, "test-shared-out")
+    spark.range(400_000).selectExpr("id", "rand(1) AS x").repartition(4).write.parquet(f"{root}/in")
+    spark.range(40).selectExpr("id", "rand(2) AS x").repartition(40).write.mode("append").parquet(f"{root}/in")
+    store_batch(spark.read.parquet(f"{root}/in"), f"{root}/out")
+    rows = [r["count"] for r in spark.read.parquet(f"{root}/out").groupBy("_metadata.file_path").count().collect()]
+    assert sum(rows) == 400_040 and max(rows) <= 200_040
+
+
 def test_export_files_are_compressed(spark):
     path = run_folder(spark, "test-compressed")
     rows = trips(spark, 40).selectExpr("*", "'Helix' AS vendor")
