@@ -43,6 +43,15 @@ def test_large_files_among_small_ones_are_shared_out(spark):
     assert sum(rows) == 400_040 and max(rows) <= 200_040
 
 
+def test_streams_write_under_their_settings(spark):
+    root, seen = run_folder(spark, "test-stream-settings"), []
+    trips(spark, 5).write.parquet(f"{root}/in")
+    writer = streams.read_landed_stream(spark, f"{root}/in").writeStream.option("checkpointLocation", f"{root}/chk")
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    streams._run(spark, writer.foreachBatch(lambda batch, _: seen.append(spark.conf.get(name))), until_done=True)
+    assert seen == ["100"] and spark.conf.get(name) == "0"
+
+
 def test_export_files_are_compressed(spark):
     path = run_folder(spark, "test-compressed")
     rows = trips(spark, 40).selectExpr("*", "'Helix' AS vendor")
