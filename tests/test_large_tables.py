@@ -1,10 +1,13 @@
 """Writers and jobs whose memory and disk use must not outgrow their input. All rows are made up."""
 
 import datetime as dt
+import re
 from pathlib import Path
 
 import pytest
 
+from taxilake.operators import spread
+from taxilake.operators.quality import duplicate_trip_report
 from taxilake.plans import loads
 from taxilake.plans.layers import store_batch
 from taxilake.schemas import LANDED_TRIP_SCHEMA, PICKUP, SOURCE_FILE
@@ -96,3 +99,16 @@ def test_small_files_share_an_update(spark, job):
     query = job(spark, f"{root}/in", f"{root}/out", f"{root}/chk")
     assert sum(p.numInputRows > 0 for p in query.recentProgress) == 1
     assert [r.total_revenue for r in streams.read_upserted(spark, f"{root}/out").collect()] == [3.0] * 5
+
+
+def tasks_of_largest_shuffle(df):
+    """The most partitions of any shuffle in the plan."""
+    return max(int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_repeated_trips_are_counted_in_tasks_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    rows = trips(spark, 100, fare_amount=0.0).union(trips(spark, 40, fare_amount=-0.0)).union(trips(spark, 20))
+    report = duplicate_trip_report(rows)
+    assert tasks_of_largest_shuffle(report) == 17
+    assert [tuple(r) for r in report.collect()] == [("a", 160, 120, 40)]
