@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions.time import ntz_micros, pickup_date, year_month
+from taxilake.operators.spread import spread_rows
 from taxilake.schemas import DROPOFF, PICKUP
 
 CARD = 1
@@ -128,7 +129,7 @@ def shareable_trips_by_route(trips: DataFrame, minutes: int = 5) -> DataFrame:
     """
     route, gap = ["PULocationID", "DOLocationID"], minutes * 60_000_000
     moments = (
-        trips.dropna(subset=[*route, PICKUP])
+        spread_rows(trips.dropna(subset=[*route, PICKUP]), *route, PICKUP)
         .distinct()
         .groupBy(*route, PICKUP)
         .agg(F.count(F.lit(1)).alias("trips"))

@@ -8,6 +8,7 @@ import pytest
 
 from taxilake.operators import spread
 from taxilake.operators.quality import duplicate_trip_report
+from taxilake.operators.trip_patterns import shareable_trips_by_route
 from taxilake.plans import loads
 from taxilake.plans.layers import store_batch
 from taxilake.schemas import LANDED_TRIP_SCHEMA, PICKUP, SOURCE_FILE
@@ -112,3 +113,12 @@ def test_repeated_trips_are_counted_in_tasks_of_a_bounded_size(spark, monkeypatc
     report = duplicate_trip_report(rows)
     assert tasks_of_largest_shuffle(report) == 17
     assert [tuple(r) for r in report.collect()] == [("a", 160, 120, 40)]
+
+
+def test_trips_of_a_route_are_compared_in_tasks_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    rows = trips(spark, 100, PULocationID=1, DOLocationID=2, fare_amount=1.0)
+    rows = rows.union(rows).union(trips(spark, 40, PULocationID=1, DOLocationID=2, fare_amount=2.0)).union(trips(spark, 9))
+    report = shareable_trips_by_route(rows)
+    assert tasks_of_largest_shuffle(report) == 25
+    assert [tuple(r) for r in report.collect()] == [(1, 2, 140, 40)]
